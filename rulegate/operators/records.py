@@ -68,13 +68,19 @@ def _usable(classified: DataFrame, topic: str) -> DataFrame:
     return classified.where((F.col("topic") == F.lit(topic)) & (F.col("disposition") == F.lit(S.OK)))
 
 
-def events_from_classified(classified: DataFrame) -> DataFrame:
-    """Typed events from classified records of the event feed."""
+def events_from_classified(classified: DataFrame, keep_position: bool = False) -> DataFrame:
+    """Typed events from classified records of the event feed.
+
+    ``keep_position`` also keeps the broker partition and offset, which the
+    streaming job uses to recognise redelivered records.
+    """
+    position = ["partition", "offset"] if keep_position else []
     return _usable(classified, S.EVENT_TOPIC).select(
         first_token("text").alias("organization"),
         second_token("text").alias("value"),
         F.col("timestamp").alias("ts"),
         record_seq().alias("seq"),
+        *position,
     )
 
 

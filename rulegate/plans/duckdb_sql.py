@@ -387,6 +387,20 @@ LATE_EVENTS_SQL = (
 )
 
 
+VERDICT_WINDOW_COUNTS_SQL = (
+    "WITH" + REPLAY_CTE + ",\nw AS (SELECT to_timestamp(floor(epoch_us(ts) / 600000000) * 600) AS window_start, status"
+    " FROM replay)\nSELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, status, count(*) AS events"
+    " FROM w GROUP BY window_start, status"
+)
+CURRENT_CONFIG_TABLE_SQL = (
+    "WITH" + INGESTED_CTE + SEEDED_CTE + ",\n"
+    "c AS (SELECT DISTINCT ON (organization) * FROM cl_seeded ORDER BY organization, ts DESC, seq DESC),\n"
+    "r AS (SELECT DISTINCT ON (organization) * FROM pr_seeded ORDER BY organization, ts DESC, seq DESC)\n"
+    "SELECT organization, c.closure_date, c.ts AS closure_ts, r.rules, r.ts AS rules_ts"
+    " FROM c FULL OUTER JOIN r USING (organization)"
+)
+
+
 ORACLE = {
     "topic_source": ALL_RECORDS_SQL,
     "dedupe_records": DEDUPED_RECORDS_SQL,
@@ -437,4 +451,8 @@ ORACLE = {
     "partition_load": PARTITION_LOAD_SQL,
     "offset_gaps": OFFSET_GAPS_SQL,
     "late_events": LATE_EVENTS_SQL,
+    "verdict_windows": VERDICT_WINDOW_COUNTS_SQL,
+    "validate_stream": REPLAY_VERDICTS_SQL,
+    "validate_stream_defaults": REPLAY_DEFAULTS_VERDICTS_SQL,
+    "maintain_current_config": CURRENT_CONFIG_TABLE_SQL,
 }

@@ -26,21 +26,33 @@ def read_feeds(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def stream_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_feed(
+    spark: SparkSession,
+    folder: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """A folder of recorded feed files as an unbounded stream.
 
-    Files added to the folder later are picked up by later triggers; the
-    checkpoint of the consuming query remembers which files were read.
+    ``file_glob`` restricts the stream to matching file names when several
+    feeds share a folder. Files added later are picked up by later triggers;
+    the checkpoint of the consuming query remembers which files were read.
     """
     reader = spark.readStream.schema(S.RAW_RECORD)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
-def stream_feeds(spark: SparkSession, paths: Iterable[str], max_files_per_trigger: int | None = None) -> DataFrame:
-    """Several feed folders as one stream of broker records."""
-    frames = [stream_feed(spark, p, max_files_per_trigger) for p in paths]
+def stream_feeds(
+    spark: SparkSession,
+    sources: Iterable[tuple[str, str | None]],
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Several (folder, file_glob) feeds as one stream of broker records."""
+    frames = [stream_feed(spark, folder, glob, max_files_per_trigger) for folder, glob in sources]
     return reduce(DataFrame.unionByName, frames)
 
 

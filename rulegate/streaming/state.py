@@ -1,0 +1,136 @@
+"""Per-organization configuration state for continuous validation.
+
+Spark has no updatable broadcast state, but both lookups use the event's own
+organization, so keyed state gives the same answers: the three feeds are
+tagged, unioned and grouped by organization, and one small state row per
+organization holds
+
+* the closure update in force (date, ts, seq, whether one was seen),
+* the rule update in force (list, ts, seq, whether one was seen),
+* per broker partition, the highest event offset already judged.
+
+Within a trigger a key's rows are sorted by (ts, kind, seq); each event sees
+the latest accepted update before it, or the stored one. An update older
+than the stored update of its kind is ignored, so the final state equals the
+compaction of the feeds. Event offsets rise with arrival within a broker
+partition, so a redelivered copy is recognised by an offset at or below the
+stored high-water mark, and state stays bounded by the number of partitions.
+
+A busy organization can be spread over ``salts`` groups: events go to one
+salt by a hash of their seq, updates are copied to every salt. Events never
+write configuration, so results do not change.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+
+from rulegate import schemas as S
+
+STATE = T.StructType(
+    [
+        T.StructField("closure_seen", T.BooleanType()),
+        T.StructField("closure_ts", T.LongType()),
+        T.StructField("closure_seq", T.LongType()),
+        T.StructField("closure_date", T.DateType()),
+        T.StructField("rules_seen", T.BooleanType()),
+        T.StructField("rules_ts", T.LongType()),
+        T.StructField("rules_seq", T.LongType()),
+        T.StructField("rules", T.ArrayType(T.StringType())),
+        T.StructField("hwm_partitions", T.ArrayType(T.IntegerType())),
+        T.StructField("hwm_offsets", T.ArrayType(T.LongType())),
+    ]
+)
+
+LOOKED_UP = T.StructType(
+    [
+        T.StructField("organization", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("closure_seen", T.BooleanType()),
+        T.StructField("closure_date", T.DateType()),
+        T.StructField("rules_seen", T.BooleanType()),
+        T.StructField("rules", T.ArrayType(T.StringType())),
+    ]
+)
+
+_EMPTY = (False, None, None, None, False, None, None, None, [], [])
+
+
+def _newer(ts: np.ndarray, seq: np.ndarray, stored_ts, stored_seq) -> np.ndarray:
+    if stored_ts is None:
+        return np.ones(len(ts), dtype=bool)
+    return (ts > stored_ts) | ((ts == stored_ts) & (seq > stored_seq))
+
+
+def _last_position(mask: np.ndarray) -> np.ndarray:
+    """For each row, the index of the last row at or before it where mask holds, else -1."""
+    idx = np.where(mask, np.arange(len(mask)), -1)
+    return np.maximum.accumulate(idx) if len(idx) else idx
+
+
+def lookup_in_state(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """applyInPandasWithState function: judge-ready events of one key for one trigger."""
+    rows = pd.concat(list(chunks), ignore_index=True)
+    st = state.get if state.exists else _EMPTY
+    (c_seen, c_ts, c_seq, c_date, r_seen, r_ts, r_seq, r_rules, hwm_p, hwm_o) = st
+    hwm = dict(zip(hwm_p or [], hwm_o or []))
+
+    is_event = rows["kind"].to_numpy() == S.KIND_EVENT
+    keep = np.ones(len(rows), dtype=bool)
+    if is_event.any():
+        limit = rows["partition"].map(lambda p: hwm.get(int(p), -1) if pd.notna(p) else -1).to_numpy()
+        offsets = rows["offset"].fillna(-1).to_numpy()
+        keep &= ~is_event | (offsets > limit)
+    rows = rows[keep]
+    rows = rows[~rows.duplicated(["kind", "seq"])]
+    rows = rows.sort_values(["ts_us", "kind", "seq"], kind="mergesort").reset_index(drop=True)
+
+    kind = rows["kind"].to_numpy()
+    ts = rows["ts_us"].to_numpy()
+    seq = rows["seq"].to_numpy()
+    c_pos = _last_position((kind == S.KIND_CLOSURE) & _newer(ts, seq, c_ts, c_seq))
+    r_pos = _last_position((kind == S.KIND_RULES) & _newer(ts, seq, r_ts, r_seq))
+
+    ev = np.flatnonzero(kind == S.KIND_EVENT)
+    if len(ev):
+        cp, rp = c_pos[ev], r_pos[ev]
+        closure_dates = rows["closure_date"].to_numpy(dtype=object)
+        rule_lists = rows["rules"].to_numpy(dtype=object)
+        out = pd.DataFrame(
+            {
+                "organization": rows["organization"].to_numpy()[ev],
+                "value": rows["value"].to_numpy()[ev],
+                "ts": rows["ts"].to_numpy()[ev],
+                "seq": seq[ev],
+                "closure_seen": np.where(cp >= 0, True, bool(c_seen)),
+                "closure_date": [closure_dates[p] if p >= 0 else c_date for p in cp],
+                "rules_seen": np.where(rp >= 0, True, bool(r_seen)),
+                "rules": [rule_lists[p] if p >= 0 else r_rules for p in rp],
+            }
+        )
+        events = rows.iloc[ev]
+        for part, off in events.groupby("partition")["offset"].max().items():
+            hwm[int(part)] = max(int(off), hwm.get(int(part), -1))
+        yield out
+
+    if len(rows):
+        if c_pos[-1] >= 0:
+            i = c_pos[-1]
+            c_seen, c_ts, c_seq, c_date = True, int(ts[i]), int(seq[i]), rows["closure_date"].iloc[i]
+        if r_pos[-1] >= 0:
+            i = r_pos[-1]
+            r_seen, r_ts, r_seq, r_rules = True, int(ts[i]), int(seq[i]), rows["rules"].iloc[i]
+        if r_rules is not None:
+            r_rules = [str(x) for x in r_rules]
+        if c_date is not None and pd.isna(c_date):
+            c_date = None
+        parts = sorted(hwm)
+        state.update(
+            (bool(c_seen), c_ts, c_seq, c_date, bool(r_seen), r_ts, r_seq, r_rules, parts, [hwm[p] for p in parts])
+        )

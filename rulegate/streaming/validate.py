@@ -1,0 +1,143 @@
+"""Continuous validation: raw feeds in, verdicts out to success and failure.
+
+Plan of one micro-batch:
+
+    feed streams -> decode and classify (stateless)
+        -> tombstones and malformed records to the quarantine sink
+        -> usable records tagged as closure, rule or event rows
+        -> groupBy(organization, salt).applyInPandasWithState (one shuffle)
+        -> verdict Column expressions shared with the batch jobs
+        -> sink partitioned by destination (output-success / output-failure)
+
+Defaults, when given, enter as one more stream of updates ordered before
+every live record. The file source's checkpoint records that their files were
+read, so a restart does not apply them again; and being older than any live
+update they could never override one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from rulegate import schemas as S
+from rulegate.functions.payload import epoch_start
+from rulegate.operators import records as R
+from rulegate.operators.config import DEFAULT_SEQ
+from rulegate.operators.verdicts import judge
+from rulegate.streaming.state import LOOKED_UP, STATE, lookup_in_state
+
+DEFAULT_SALTS = 4
+
+_TAGGED_COLUMNS = ("organization", "kind", "ts", "seq", "partition", "offset", "value", "closure_date", "rules")
+
+
+def _tag(df: DataFrame, kind: int) -> DataFrame:
+    typed = {
+        "partition": "int",
+        "offset": "long",
+        "value": "string",
+        "closure_date": "date",
+        "rules": "array<string>",
+    }
+    cols = []
+    for name in _TAGGED_COLUMNS:
+        if name == "kind":
+            cols.append(F.lit(kind).alias("kind"))
+        elif name in df.columns:
+            cols.append(F.col(name))
+        else:
+            cols.append(F.lit(None).cast(typed[name]).alias(name))
+    return df.select(*cols)
+
+
+def tagged_rows(classified: DataFrame, defaults: DataFrame | None = None) -> DataFrame:
+    """Usable records of all feeds (and optional defaults) as tagged rows.
+
+    Copies are not removed here; the keyed state recognises them, so no
+    unbounded deduplication state is kept.
+    """
+    rows = (
+        _tag(R.closures_from_classified(classified), S.KIND_CLOSURE)
+        .unionByName(_tag(R.parameters_from_classified(classified), S.KIND_RULES))
+        .unionByName(_tag(R.events_from_classified(classified, keep_position=True), S.KIND_EVENT))
+    )
+    if defaults is not None:
+        start = epoch_start()
+        seq = F.lit(DEFAULT_SEQ).cast("long")
+        rows = rows.unionByName(
+            _tag(
+                defaults.where(F.col("closure_date").isNotNull()).select(
+                    "organization", "closure_date", start.alias("ts"), seq.alias("seq")
+                ),
+                S.KIND_CLOSURE,
+            )
+        ).unionByName(
+            _tag(
+                defaults.where(F.col("rules").isNotNull()).select(
+                    "organization", "rules", start.alias("ts"), seq.alias("seq")
+                ),
+                S.KIND_RULES,
+            )
+        )
+    return rows
+
+
+def salted(rows: DataFrame, salts: int) -> DataFrame:
+    """Spread each organization over ``salts`` groups; updates go to all of them."""
+    if salts <= 1:
+        return rows.withColumn("salt", F.lit(0))
+    event_salt = F.pmod(F.xxhash64("seq"), F.lit(salts)).cast("int")
+    targets = F.when(F.col("kind") == F.lit(S.KIND_EVENT), F.array(event_salt)).otherwise(
+        F.sequence(F.lit(0), F.lit(salts - 1))
+    )
+    return rows.withColumn("salt", F.explode(targets))
+
+
+def looked_up(rows: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Events with the configuration in force when they arrive, from keyed state."""
+    return (
+        salted(rows.withColumn("ts_us", F.unix_micros("ts")), salts)
+        .groupBy("organization", "salt")
+        .applyInPandasWithState(
+            lookup_in_state,
+            outputStructType=LOOKED_UP,
+            stateStructType=STATE,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
+
+
+def verdicts_of(looked: DataFrame) -> DataFrame:
+    """Verdicts of state-looked-up events, with the shared decision table."""
+    closure = F.when(
+        F.col("closure_seen"),
+        F.struct(
+            F.lit(None).cast("timestamp").alias("ts"),
+            F.lit(None).cast("long").alias("seq"),
+            F.col("closure_date").alias("closure_date"),
+        ),
+    )
+    rule_set = F.when(
+        F.col("rules_seen"),
+        F.struct(
+            F.lit(None).cast("timestamp").alias("ts"),
+            F.lit(None).cast("long").alias("seq"),
+            F.col("rules").alias("rules"),
+        ),
+    )
+    return judge(looked.withColumn("closure", closure).withColumn("rule_set", rule_set))
+
+
+def validated(raw: DataFrame, defaults: DataFrame | None = None, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Streaming verdicts of a stream of raw broker records."""
+    return verdicts_of(looked_up(tagged_rows(R.classify(raw), defaults), salts))
+
+
+def with_destination(verdicts: DataFrame) -> DataFrame:
+    """Add ``topic``: output-success for valid rows, output-failure for the rest."""
+    return verdicts.withColumn(
+        "topic", F.when(F.col("valid"), F.lit(S.SUCCESS_TOPIC)).otherwise(F.lit(S.FAILURE_TOPIC))
+    )
