@@ -101,25 +101,27 @@ def config_timeline(
     bucket holding events, each with the closure and rule entries in force."""
     width = F.lit(bucket_seconds * 1_000_000)
     upd = _updates(closures, rules, bucket_seconds)
+    # Counting (rather than DISTINCT) keeps the events' own dedupe in this
+    # branch, so its shuffle is the same as the join side's and is reused.
     event_buckets = (
-        events.select("organization", time_bucket("ts", bucket_seconds).alias("bucket"))
-        .distinct()
+        events.groupBy("organization", time_bucket("ts", bucket_seconds).alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("n_events"))
         .select(
             "organization",
             "bucket",
-            F.lit(True).alias("has_events"),
+            "n_events",
             F.lit(None).cast(CLOSURE_ENTRY_TYPE).alias("closure"),
             F.lit(None).cast(RULES_ENTRY_TYPE).alias("rule_set"),
         )
     )
     update_buckets = upd.select(
-        "organization", "bucket", F.lit(False).alias("has_events"), "closure", "rule_set"
+        "organization", "bucket", F.lit(0).cast("long").alias("n_events"), "closure", "rule_set"
     )
     grid = (
         event_buckets.unionByName(update_buckets)
         .groupBy("organization", "bucket")
         .agg(
-            F.max("has_events").alias("has_events"),
+            F.sum("n_events").alias("n_events"),
             F.max("closure").alias("closure"),
             F.max("rule_set").alias("rule_set"),
         )
@@ -128,10 +130,10 @@ def config_timeline(
     carried = grid.select(
         "organization",
         "bucket",
-        "has_events",
+        "n_events",
         F.max("closure").over(earlier).alias("closure"),
         F.max("rule_set").over(earlier).alias("rule_set"),
-    ).where(F.col("has_events"))
+    ).where(F.col("n_events") > 0)
 
     carry_rows = carried.select(
         "organization",
@@ -142,7 +144,9 @@ def config_timeline(
         "closure",
         "rule_set",
     )
-    in_bucket = upd.join(carried.select("organization", "bucket"), ["organization", "bucket"], "left_semi").select(
+    # Updates of buckets without events also get timeline rows; they are never
+    # matched, and skipping them would need a second pass over the buckets.
+    in_bucket = upd.select(
         "organization",
         "bucket",
         F.col("ts").alias("valid_from"),

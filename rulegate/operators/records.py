@@ -24,12 +24,20 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 
 def dedupe_records(raw: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies are equal in every column.
+    """One row per (topic, partition, offset).
 
-    Spark plans this as a hash aggregate with a map-side partial step, so a
-    record redelivered many times collapses before the shuffle.
+    Copies of a broker record are equal in every column, so removing whole
+    duplicate rows is exact. ``distinct`` groups on the raw bytes with a hash
+    aggregate and a map-side partial step: a record redelivered many times
+    collapses before the shuffle, and decoding runs after it, spread over
+    the shuffle partitions.
     """
-    return raw.dropDuplicates(RECORD_ID)
+    return raw.distinct()
+
+
+def _payload_records(raw: DataFrame) -> DataFrame:
+    """Distinct records reduced to the columns ingestion needs (no key)."""
+    return raw.select("value", "topic", "partition", "offset", "timestamp").distinct()
 
 
 def classify(raw: DataFrame) -> DataFrame:
@@ -106,14 +114,14 @@ def parameters_from_classified(classified: DataFrame) -> DataFrame:
 
 def ingest_events(event_records: DataFrame) -> DataFrame:
     """organization, value, ts, seq for every distinct usable event record."""
-    return events_from_classified(classify(dedupe_records(event_records)))
+    return events_from_classified(classify(_payload_records(event_records)))
 
 
 def ingest_closure_dates(closure_records: DataFrame) -> DataFrame:
     """organization, closure_date, ts, seq for every distinct non-null closure record."""
-    return closures_from_classified(classify(dedupe_records(closure_records)))
+    return closures_from_classified(classify(_payload_records(closure_records)))
 
 
 def ingest_parameters(parameter_records: DataFrame) -> DataFrame:
     """organization, rules (one word), ts, seq for every distinct usable rule record."""
-    return parameters_from_classified(classify(dedupe_records(parameter_records)))
+    return parameters_from_classified(classify(_payload_records(parameter_records)))
