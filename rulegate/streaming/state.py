@@ -74,63 +74,84 @@ def _last_position(mask: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(idx) if len(idx) else idx
 
 
+def _pick(values: np.ndarray, pos: np.ndarray, stored) -> list:
+    """values[p] for each p >= 0, the stored value where p is -1."""
+    return [values[p] if p >= 0 else stored for p in pos.tolist()]
+
+
 def lookup_in_state(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """applyInPandasWithState function: judge-ready events of one key for one trigger."""
-    rows = pd.concat(list(chunks), ignore_index=True)
+    """applyInPandasWithState function: judge-ready events of one key for one trigger.
+
+    The function runs once per key and trigger, so it works on numpy arrays
+    rather than pandas operations, whose fixed cost per call would dominate
+    for the many keys with few rows.
+    """
+    parts = list(chunks)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
     st = state.get if state.exists else _EMPTY
     (c_seen, c_ts, c_seq, c_date, r_seen, r_ts, r_seq, r_rules, hwm_p, hwm_o) = st
     hwm = dict(zip(hwm_p or [], hwm_o or []))
 
-    is_event = rows["kind"].to_numpy() == S.KIND_EVENT
-    keep = np.ones(len(rows), dtype=bool)
-    if is_event.any():
-        limit = rows["partition"].map(lambda p: hwm.get(int(p), -1) if pd.notna(p) else -1).to_numpy()
-        offsets = rows["offset"].fillna(-1).to_numpy()
-        keep &= ~is_event | (offsets > limit)
-    rows = rows[keep]
-    rows = rows[~rows.duplicated(["kind", "seq"])]
-    rows = rows.sort_values(["ts_us", "kind", "seq"], kind="mergesort").reset_index(drop=True)
-
     kind = rows["kind"].to_numpy()
     ts = rows["ts_us"].to_numpy()
     seq = rows["seq"].to_numpy()
+    is_event = kind == S.KIND_EVENT
+    partition = rows["partition"].to_numpy(dtype="float64", na_value=-1.0).astype(np.int64)
+    offset = rows["offset"].to_numpy(dtype="float64", na_value=-1.0).astype(np.int64)
+    keep = np.ones(len(rows), dtype=bool)
+    if hwm and is_event.any():
+        limit = np.full(len(rows), -1, dtype=np.int64)
+        for p, off in hwm.items():
+            limit[partition == p] = off
+        keep = ~is_event | (offset > limit)
+
+    # Sort by (ts, kind, seq); copies of a record are equal in all three,
+    # so after sorting they are neighbours and all but the first are dropped.
+    order = np.lexsort((seq, kind, ts))
+    order = order[keep[order]]
+    kind, ts, seq = kind[order], ts[order], seq[order]
+    if len(order) > 1:
+        first = np.ones(len(order), dtype=bool)
+        first[1:] = (kind[1:] != kind[:-1]) | (seq[1:] != seq[:-1]) | (ts[1:] != ts[:-1])
+        order, kind, ts, seq = order[first], kind[first], ts[first], seq[first]
+
     c_pos = _last_position((kind == S.KIND_CLOSURE) & _newer(ts, seq, c_ts, c_seq))
     r_pos = _last_position((kind == S.KIND_RULES) & _newer(ts, seq, r_ts, r_seq))
+    closure_dates = rows["closure_date"].to_numpy(dtype=object)[order]
+    rule_lists = rows["rules"].to_numpy(dtype=object)[order]
 
     ev = np.flatnonzero(kind == S.KIND_EVENT)
     if len(ev):
         cp, rp = c_pos[ev], r_pos[ev]
-        closure_dates = rows["closure_date"].to_numpy(dtype=object)
-        rule_lists = rows["rules"].to_numpy(dtype=object)
-        out = pd.DataFrame(
+        src = order[ev]
+        yield pd.DataFrame(
             {
-                "organization": rows["organization"].to_numpy()[ev],
-                "value": rows["value"].to_numpy()[ev],
-                "ts": rows["ts"].to_numpy()[ev],
+                "organization": rows["organization"].to_numpy()[src],
+                "value": rows["value"].to_numpy()[src],
+                "ts": rows["ts"].to_numpy()[src],
                 "seq": seq[ev],
-                "closure_seen": np.where(cp >= 0, True, bool(c_seen)),
-                "closure_date": [closure_dates[p] if p >= 0 else c_date for p in cp],
-                "rules_seen": np.where(rp >= 0, True, bool(r_seen)),
-                "rules": [rule_lists[p] if p >= 0 else r_rules for p in rp],
+                "closure_seen": (cp >= 0) | bool(c_seen),
+                "closure_date": _pick(closure_dates, cp, c_date),
+                "rules_seen": (rp >= 0) | bool(r_seen),
+                "rules": _pick(rule_lists, rp, r_rules),
             }
         )
-        events = rows.iloc[ev]
-        for part, off in events.groupby("partition")["offset"].max().items():
-            hwm[int(part)] = max(int(off), hwm.get(int(part), -1))
-        yield out
+        ev_part, ev_off = partition[src], offset[src]
+        for p in np.unique(ev_part).tolist():
+            hwm[p] = max(int(ev_off[ev_part == p].max()), hwm.get(p, -1))
 
-    if len(rows):
+    if len(order):
         if c_pos[-1] >= 0:
             i = c_pos[-1]
-            c_seen, c_ts, c_seq, c_date = True, int(ts[i]), int(seq[i]), rows["closure_date"].iloc[i]
+            c_seen, c_ts, c_seq, c_date = True, int(ts[i]), int(seq[i]), closure_dates[i]
         if r_pos[-1] >= 0:
             i = r_pos[-1]
-            r_seen, r_ts, r_seq, r_rules = True, int(ts[i]), int(seq[i]), rows["rules"].iloc[i]
+            r_seen, r_ts, r_seq, r_rules = True, int(ts[i]), int(seq[i]), rule_lists[i]
         if r_rules is not None:
             r_rules = [str(x) for x in r_rules]
         if c_date is not None and pd.isna(c_date):
             c_date = None
-        parts = sorted(hwm)
+        held = sorted(hwm)
         state.update(
-            (bool(c_seen), c_ts, c_seq, c_date, bool(r_seen), r_ts, r_seq, r_rules, parts, [hwm[p] for p in parts])
+            (bool(c_seen), c_ts, c_seq, c_date, bool(r_seen), r_ts, r_seq, r_rules, held, [hwm[p] for p in held])
         )
