@@ -88,7 +88,10 @@ def _updates(closures: DataFrame | None, rules: DataFrame | None, bucket_seconds
     upd = parts[0]
     for p in parts[1:]:
         upd = upd.unionByName(p)
-    return upd.withColumn("bucket", time_bucket("ts", bucket_seconds))
+    # An update without a time is in force at no instant. Dropping it here,
+    # rather than where the lookup join implies it, keeps both uses of the
+    # updates the same plan, so their shuffle is computed once.
+    return upd.withColumn("bucket", time_bucket("ts", bucket_seconds)).where(F.col("bucket").isNotNull())
 
 
 def config_timeline(

@@ -83,7 +83,11 @@ def events_from_classified(classified: DataFrame, keep_position: bool = False) -
     streaming job uses to recognise redelivered records.
     """
     position = ["partition", "offset"] if keep_position else []
-    return _usable(classified, S.EVENT_TOPIC).select(
+    # A usable payload always has a first token; stating it lets every plan
+    # that reads the events carry the same filter, so Spark can reuse one
+    # deduplicating shuffle of the feed instead of running it per branch.
+    usable = _usable(classified, S.EVENT_TOPIC).where(first_token("text").isNotNull())
+    return usable.select(
         first_token("text").alias("organization"),
         second_token("text").alias("value"),
         F.col("timestamp").alias("ts"),
