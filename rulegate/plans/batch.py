@@ -254,6 +254,17 @@ def config_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.config_churn(R.ingest_closure_dates(t.closure_records()), R.ingest_parameters(t.parameter_records()))
 
 
+def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each organization's events and values its current rule list covers."""
+    return P.rule_coverage(validate_snapshot(spark, data_dir))
+
+
+def onboarding_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay from an organization's first event to its first closure update, and events sent before it."""
+    t = _t(spark, data_dir)
+    return P.onboarding_lag(R.ingest_events(t.event_records()), R.ingest_closure_dates(t.closure_records()))
+
+
 def default_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per default row: first live updates and how many verdicts the defaults changed."""
     t = _t(spark, data_dir)
@@ -345,6 +356,11 @@ def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.partition_load(_t(spark, data_dir).raw_records())
 
 
+def quarantine_rate_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of tombstones and malformed payloads per topic, partition and hour."""
+    return D.quarantine_rate_by_partition(_t(spark, data_dir).raw_records())
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing offset ranges per topic partition."""
     return D.offset_gaps(_t(spark, data_dir).raw_records())

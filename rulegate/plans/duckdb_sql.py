@@ -401,6 +401,32 @@ CURRENT_CONFIG_TABLE_SQL = (
 )
 
 
+QUARANTINE_RATE_BY_PARTITION_SQL = (
+    "WITH" + SCREENED_CTE + "\nSELECT topic, partition,"
+    " to_timestamp(floor(epoch_us(\"timestamp\") / 3600000000) * 3600) AS hour_start, count(*) AS records,"
+    " count(*) FILTER (WHERE disposition = 'tombstone') AS tombstones,"
+    " count(*) FILTER (WHERE disposition = 'malformed') AS malformed,"
+    " (count(*) FILTER (WHERE disposition <> 'ok'))::DOUBLE / count(*) AS quarantine_rate"
+    " FROM classified GROUP BY ALL"
+)
+RULE_COVERAGE_SQL = (
+    "WITH" + INGESTED_CTE + _verdicts("snap", "ev", "cl", "pr", "final")
+    + ",\npv AS (SELECT organization, value, count(*) AS n, max((status = 'valid')::INTEGER) AS covered"
+    " FROM snap WHERE status IN ('valid', 'mismatch') GROUP BY ALL)\n"
+    "SELECT organization, sum(n)::BIGINT AS events, sum(n * covered)::BIGINT AS covered_events,"
+    " count(*) AS distinct_values, sum(covered)::BIGINT AS covered_values,"
+    " sum(n * covered)::DOUBLE / sum(n) AS event_coverage, sum(covered)::DOUBLE / count(*) AS value_coverage"
+    " FROM pv GROUP BY organization"
+)
+ONBOARDING_LAG_SQL = (
+    "WITH" + INGESTED_CTE + ",\nfc AS (SELECT organization, min(ts) AS first_closure_ts FROM cl GROUP BY organization)\n"
+    "SELECT e.organization, min(e.ts) AS first_event_ts, any_value(fc.first_closure_ts) AS first_closure_ts,"
+    " (epoch_us(any_value(fc.first_closure_ts)) - epoch_us(min(e.ts))) / 1e6 AS lag_seconds, count(*) AS events,"
+    " count(*) FILTER (WHERE fc.first_closure_ts IS NULL OR e.ts < fc.first_closure_ts) AS events_before_closure"
+    " FROM ev e LEFT JOIN fc ON e.organization = fc.organization GROUP BY e.organization"
+)
+
+
 ORACLE = {
     "topic_source": ALL_RECORDS_SQL,
     "dedupe_records": DEDUPED_RECORDS_SQL,
@@ -451,6 +477,9 @@ ORACLE = {
     "partition_load": PARTITION_LOAD_SQL,
     "offset_gaps": OFFSET_GAPS_SQL,
     "late_events": LATE_EVENTS_SQL,
+    "quarantine_rate_by_partition": QUARANTINE_RATE_BY_PARTITION_SQL,
+    "rule_coverage": RULE_COVERAGE_SQL,
+    "onboarding_lag": ONBOARDING_LAG_SQL,
     "verdict_windows": VERDICT_WINDOW_COUNTS_SQL,
     "validate_stream": REPLAY_VERDICTS_SQL,
     "validate_stream_defaults": REPLAY_DEFAULTS_VERDICTS_SQL,

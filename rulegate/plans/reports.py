@@ -217,3 +217,67 @@ def config_churn(closures: DataFrame, rules: DataFrame) -> DataFrame:
         F.sum("r").cast("long").alias("rule_updates"),
         F.count_distinct("word").alias("distinct_rules"),
     )
+
+
+def rule_coverage(verdicts: DataFrame) -> DataFrame:
+    """Per organization with a rule list, how much of its traffic the list covers.
+
+    Meant for verdicts under each organization's final configuration, so the
+    figures describe the rule list in force now. Only events judged against a
+    non-empty list (valid or mismatch) count. Two aggregation levels, each with
+    a partial step: per (organization, value), then per organization, so a
+    busy organization's values are combined before the second shuffle.
+    """
+    judged = verdicts.where(F.col("status").isin(S.STATUS_VALID, S.STATUS_MISMATCH))
+    per_value = judged.groupBy("organization", "value").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max((F.col("status") == F.lit(S.STATUS_VALID)).cast("int")).alias("covered"),
+    )
+    return (
+        per_value.groupBy("organization")
+        .agg(
+            F.sum("n").cast("long").alias("events"),
+            F.sum(F.col("n") * F.col("covered")).cast("long").alias("covered_events"),
+            F.count(F.lit(1)).alias("distinct_values"),
+            F.sum("covered").cast("long").alias("covered_values"),
+        )
+        .withColumn("event_coverage", F.col("covered_events") / F.col("events"))
+        .withColumn("value_coverage", F.col("covered_values") / F.col("distinct_values"))
+    )
+
+
+def onboarding_lag(events: DataFrame, closures: DataFrame) -> DataFrame:
+    """Per organization that sends events: its first event, its first closure
+    update, the delay between them, and the events sent before it.
+
+    Events before the first closure update can only be rejected as not
+    configured, so this sizes what late onboarding costs. An update orders
+    before an event with the same time, so such an event is not counted.
+    Organizations never configured have no first closure and count all their
+    events. The first closure per organization has one row per organization;
+    the events are pre-aggregated per (organization, time) before the join,
+    and the join is left to Spark's size checks and skew handling.
+    """
+    first_closure = closures.groupBy("organization").agg(F.min("ts").alias("first_closure_ts"))
+    per_instant = events.groupBy("organization", "ts").agg(F.count(F.lit(1)).alias("n"))
+    before = F.col("first_closure_ts").isNull() | (F.col("ts") < F.col("first_closure_ts"))
+    return (
+        per_instant.join(first_closure, "organization", "left")
+        .groupBy("organization")
+        .agg(
+            F.min("ts").alias("first_event_ts"),
+            F.max("first_closure_ts").alias("first_closure_ts"),
+            F.sum("n").cast("long").alias("events"),
+            F.sum(F.when(before, F.col("n")).otherwise(F.lit(0))).cast("long").alias("events_before_closure"),
+        )
+        .select(
+            "organization",
+            "first_event_ts",
+            "first_closure_ts",
+            (
+                (F.unix_micros("first_closure_ts") - F.unix_micros("first_event_ts")) / F.lit(1_000_000)
+            ).alias("lag_seconds"),
+            "events",
+            "events_before_closure",
+        )
+    )

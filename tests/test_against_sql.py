@@ -44,6 +44,9 @@ ODD = [
     "late_events",
     "partition_load",
     "maintain_current_config",
+    "quarantine_rate_by_partition",
+    "rule_coverage",
+    "onboarding_lag",
 ]
 
 

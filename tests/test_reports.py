@@ -107,3 +107,61 @@ def test_config_table_merge_is_idempotent_and_cut_independent(spark, small_dir):
     assert {r["organization"] for r in one.read().collect()} == {
         r["organization"] for r in closures.select("organization").union(rules.select("organization")).collect()
     }
+
+
+def test_onboarding_lag_orders_update_before_event_at_same_time(spark):
+    import datetime as dt
+
+    from rulegate.plans.reports import onboarding_lag
+
+    t0 = dt.datetime(2026, 10, 1, 12, 0, 0)
+    # Made-up events and closure updates: "a" is configured at t0 + 60s, with
+    # one event at that same instant; "b" is never configured.
+    events = spark.createDataFrame(
+        [
+            ("a", t0),
+            ("a", t0 + dt.timedelta(seconds=30)),
+            ("a", t0 + dt.timedelta(seconds=60)),
+            ("a", t0 + dt.timedelta(seconds=90)),
+            ("b", t0),
+            ("b", t0),
+        ],
+        "organization string, ts timestamp",
+    )
+    closures = spark.createDataFrame(
+        [("a", t0 + dt.timedelta(seconds=60)), ("a", t0 + dt.timedelta(seconds=120)), ("c", t0)],
+        "organization string, ts timestamp",
+    )
+    got = {r["organization"]: r.asDict() for r in onboarding_lag(events, closures).collect()}
+    assert set(got) == {"a", "b"}
+    assert got["a"]["lag_seconds"] == 60.0
+    assert (got["a"]["events"], got["a"]["events_before_closure"]) == (4, 2)
+    assert got["b"]["first_closure_ts"] is None and got["b"]["lag_seconds"] is None
+    assert (got["b"]["events"], got["b"]["events_before_closure"]) == (2, 2)
+
+
+def test_rule_coverage_counts_values_once_and_ignores_unjudged(spark):
+    from rulegate.plans.reports import rule_coverage
+
+    # Made-up verdict rows: unconfigured and no-rules events do not count.
+    rows = [
+        ("a", "cc", "valid"),
+        ("a", "cc", "valid"),
+        ("a", "dd", "mismatch"),
+        ("a", "ee", "mismatch"),
+        ("a", "zz", "unconfigured"),
+        ("b", "cc", "no_rules"),
+    ]
+    df = spark.createDataFrame(rows, "organization string, value string, status string")
+    got = [r.asDict() for r in rule_coverage(df).collect()]
+    assert got == [
+        {
+            "organization": "a",
+            "events": 4,
+            "covered_events": 2,
+            "distinct_values": 3,
+            "covered_values": 1,
+            "event_coverage": 0.5,
+            "value_coverage": 1 / 3,
+        }
+    ]
