@@ -33,30 +33,40 @@ def rules_entry() -> Column:
     return F.struct(F.col("ts"), F.col("seq"), F.col("rules"))
 
 
-def seed_closure_defaults(closures: DataFrame, defaults: DataFrame) -> DataFrame:
-    """Closure updates plus one row per default with a closure date.
+def default_closure_updates(defaults: DataFrame) -> DataFrame:
+    """One closure update per default with a closure date.
 
     Defaults get ts 1970-01-01 00:00:00 UTC and seq -1, so they are in force
     from the start and any live update of the organization replaces them.
     """
-    seeded = defaults.where(F.col("closure_date").isNotNull()).select(
+    return defaults.where(F.col("closure_date").isNotNull()).select(
         "organization",
         "closure_date",
         epoch_start().alias("ts"),
         F.lit(DEFAULT_SEQ).cast("long").alias("seq"),
     )
-    return closures.select("organization", "closure_date", "ts", "seq").unionByName(seeded)
 
 
-def seed_parameter_defaults(rules: DataFrame, defaults: DataFrame) -> DataFrame:
-    """Rule updates plus one row per default with a rule list (empty lists kept)."""
-    seeded = defaults.where(F.col("rules").isNotNull()).select(
+def default_rule_updates(defaults: DataFrame) -> DataFrame:
+    """One rule update per default with a rule list (empty lists kept), ordered first as above."""
+    return defaults.where(F.col("rules").isNotNull()).select(
         "organization",
         "rules",
         epoch_start().alias("ts"),
         F.lit(DEFAULT_SEQ).cast("long").alias("seq"),
     )
-    return rules.select("organization", "rules", "ts", "seq").unionByName(seeded)
+
+
+def seed_closure_defaults(closures: DataFrame, defaults: DataFrame) -> DataFrame:
+    """Closure updates plus the default closure dates, defaults ordered first."""
+    return closures.select("organization", "closure_date", "ts", "seq").unionByName(
+        default_closure_updates(defaults)
+    )
+
+
+def seed_parameter_defaults(rules: DataFrame, defaults: DataFrame) -> DataFrame:
+    """Rule updates plus the default rule lists, defaults ordered first."""
+    return rules.select("organization", "rules", "ts", "seq").unionByName(default_rule_updates(defaults))
 
 
 def latest_closure_dates(changes: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rulegate.functions.payload import utc_date
 from rulegate.operators import records as R
-from rulegate.operators.config import closure_entry, rules_entry, seed_closure_defaults, seed_parameter_defaults
+from rulegate.operators.config import closure_entry, default_closure_updates, default_rule_updates, rules_entry
 from rulegate.operators.lookup import CLOSURE_ENTRY_TYPE, RULES_ENTRY_TYPE
 from rulegate.session import fresh_dir
 from rulegate.sources.tables import Tables
@@ -98,22 +98,35 @@ class ConfigTable:
         )
 
 
+def stage_by_day(updates: DataFrame, path: str) -> DataFrame:
+    """Write updates once, partitioned by UTC day, and return them read back.
+
+    A filter on ``day`` then reads only that day's files (partition pruning),
+    so a daily merge costs what the day holds, not what the whole feed holds,
+    and the decoding of the raw feed is not repeated per day.
+    """
+    dated = updates.withColumn("day", utc_date("ts"))
+    dated.write.partitionBy("day").parquet(path)
+    return updates.sparkSession.read.schema(dated.schema).parquet(path)
+
+
 def maintain_current_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the current-configuration table as a daily job would: defaults
-    first, then one merge per UTC day of live updates; return the final table."""
+    first, then one merge per UTC day of live updates; return the final table.
+
+    The live updates are ingested once and staged below the checkpoint
+    directory, partitioned by day; the list of days (one row per day) is the
+    only thing the driver iterates over.
+    """
     t = Tables(spark, data_dir)
     defaults = t.default_config()
-    closures = R.ingest_closure_dates(t.closure_records())
-    rules = R.ingest_parameters(t.parameter_records())
-    table = ConfigTable(spark, fresh_dir(spark, "current-config"))
-    table.merge(seed_closure_defaults(closures.limit(0), defaults), seed_parameter_defaults(rules.limit(0), defaults))
-    days = (
-        closures.select(utc_date("ts").alias("day"))
-        .unionByName(rules.select(utc_date("ts").alias("day")))
-        .distinct()
-        .orderBy("day")
-    )
+    run = fresh_dir(spark, "current-config")
+    closures = stage_by_day(R.ingest_closure_dates(t.closure_records()), f"{run}/closure-updates")
+    rules = stage_by_day(R.ingest_parameters(t.parameter_records()), f"{run}/rule-updates")
+    table = ConfigTable(spark, f"{run}/table")
+    table.merge(default_closure_updates(defaults), default_rule_updates(defaults))
+    days = closures.select("day").unionByName(rules.select("day")).distinct().orderBy("day")
     for row in days.toLocalIterator():
         day = F.lit(row["day"])
-        table.merge(closures.where(utc_date("ts") == day), rules.where(utc_date("ts") == day))
+        table.merge(closures.where(F.col("day") == day), rules.where(F.col("day") == day))
     return table.read()
