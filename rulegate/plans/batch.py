@@ -248,6 +248,11 @@ def hot_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.hot_organizations(R.ingest_events(_t(spark, data_dir).event_records()))
 
 
+def busy_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organizations holding at least 1% of the events: the ones a streaming job spreads over salts."""
+    return P.busy_organizations(R.ingest_events(_t(spark, data_dir).event_records()))
+
+
 def config_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Configuration updates per organization and day."""
     t = _t(spark, data_dir)

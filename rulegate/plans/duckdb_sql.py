@@ -418,6 +418,11 @@ RULE_COVERAGE_SQL = (
     " sum(n * covered)::DOUBLE / sum(n) AS event_coverage, sum(covered)::DOUBLE / count(*) AS value_coverage"
     " FROM pv GROUP BY organization"
 )
+BUSY_ORGANIZATIONS_SQL = (
+    "WITH" + INGESTED_CTE + ",\nc AS (SELECT organization, count(*) AS events FROM ev GROUP BY organization)\n"
+    "SELECT organization, events, events::DOUBLE / (SELECT sum(events) FROM c) AS share FROM c"
+    " WHERE events >= 0.01::DOUBLE * (SELECT sum(events) FROM c)"
+)
 ONBOARDING_LAG_SQL = (
     "WITH" + INGESTED_CTE + ",\nfc AS (SELECT organization, min(ts) AS first_closure_ts FROM cl GROUP BY organization)\n"
     "SELECT e.organization, min(e.ts) AS first_event_ts, any_value(fc.first_closure_ts) AS first_closure_ts,"
@@ -480,6 +485,7 @@ ORACLE = {
     "quarantine_rate_by_partition": QUARANTINE_RATE_BY_PARTITION_SQL,
     "rule_coverage": RULE_COVERAGE_SQL,
     "onboarding_lag": ONBOARDING_LAG_SQL,
+    "busy_organizations": BUSY_ORGANIZATIONS_SQL,
     "verdict_windows": VERDICT_WINDOW_COUNTS_SQL,
     "validate_stream": REPLAY_VERDICTS_SQL,
     "validate_stream_defaults": REPLAY_DEFAULTS_VERDICTS_SQL,

@@ -200,6 +200,20 @@ def hot_organizations(events: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def busy_organizations(events: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Organizations holding at least ``min_share`` of all events, with their counts.
+
+    At most ``1 / min_share`` organizations can qualify, so the result is
+    bounded and small enough to hand to the driver (for example as the set of
+    organizations a streaming job spreads over several state groups).
+    """
+    counts = events.groupBy("organization").agg(F.count(F.lit(1)).alias("events"))
+    total = counts.select(F.sum("events")).scalar()
+    return counts.where(F.col("events") >= F.lit(min_share) * total).select(
+        "organization", "events", (F.col("events") / total).alias("share")
+    )
+
+
 def config_churn(closures: DataFrame, rules: DataFrame) -> DataFrame:
     """Configuration updates per organization and UTC day, with distinct rule words."""
     none = F.lit(None).cast("string")

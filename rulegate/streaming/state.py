@@ -17,8 +17,8 @@ partition, so a redelivered copy is recognised by an offset at or below the
 stored high-water mark, and state stays bounded by the number of partitions.
 
 A busy organization can be spread over ``salts`` groups: events go to one
-salt by a hash of their seq, updates are copied to every salt. Events never
-write configuration, so results do not change.
+salt by a hash of their seq, updates are copied to every salt of the
+organization. Events never write configuration, so results do not change.
 """
 
 from __future__ import annotations

@@ -17,6 +17,8 @@ update they could never override one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -84,21 +86,31 @@ def tagged_rows(classified: DataFrame, defaults: DataFrame | None = None) -> Dat
     return rows
 
 
-def salted(rows: DataFrame, salts: int) -> DataFrame:
-    """Spread each organization over ``salts`` groups; updates go to all of them."""
+def salted(rows: DataFrame, salts: int, hot: Sequence[str] | None = None) -> DataFrame:
+    """Spread organizations over ``salts`` groups; their updates go to all of them.
+
+    With ``hot`` given, only those organizations are spread and the others
+    keep one group, which saves the fixed cost of a group per salt for every
+    quiet organization. The state is keyed by (organization, salt), so the
+    salt plan must stay the same for the life of a checkpoint; to change it,
+    start a new checkpoint seeded with the current configuration as defaults.
+    """
     if salts <= 1:
         return rows.withColumn("salt", F.lit(0))
     event_salt = F.pmod(F.xxhash64("seq"), F.lit(salts)).cast("int")
-    targets = F.when(F.col("kind") == F.lit(S.KIND_EVENT), F.array(event_salt)).otherwise(
-        F.sequence(F.lit(0), F.lit(salts - 1))
-    )
+    every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
+    if hot is not None:
+        is_hot = F.col("organization").isin(list(hot)) if len(hot) else F.lit(False)
+        event_salt = F.when(is_hot, event_salt).otherwise(F.lit(0))
+        every_salt = F.when(is_hot, every_salt).otherwise(F.array(F.lit(0)))
+    targets = F.when(F.col("kind") == F.lit(S.KIND_EVENT), F.array(event_salt)).otherwise(every_salt)
     return rows.withColumn("salt", F.explode(targets))
 
 
-def looked_up(rows: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
+def looked_up(rows: DataFrame, salts: int = DEFAULT_SALTS, hot: Sequence[str] | None = None) -> DataFrame:
     """Events with the configuration in force when they arrive, from keyed state."""
     return (
-        salted(rows.withColumn("ts_us", F.unix_micros("ts")), salts)
+        salted(rows.withColumn("ts_us", F.unix_micros("ts")), salts, hot)
         .groupBy("organization", "salt")
         .applyInPandasWithState(
             lookup_in_state,
@@ -131,9 +143,14 @@ def verdicts_of(looked: DataFrame) -> DataFrame:
     return judge(looked.withColumn("closure", closure).withColumn("rule_set", rule_set))
 
 
-def validated(raw: DataFrame, defaults: DataFrame | None = None, salts: int = DEFAULT_SALTS) -> DataFrame:
+def validated(
+    raw: DataFrame,
+    defaults: DataFrame | None = None,
+    salts: int = DEFAULT_SALTS,
+    hot: Sequence[str] | None = None,
+) -> DataFrame:
     """Streaming verdicts of a stream of raw broker records."""
-    return verdicts_of(looked_up(tagged_rows(R.classify(raw), defaults), salts))
+    return verdicts_of(looked_up(tagged_rows(R.classify(raw), defaults), salts, hot))
 
 
 def with_destination(verdicts: DataFrame) -> DataFrame:

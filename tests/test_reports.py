@@ -165,3 +165,17 @@ def test_rule_coverage_counts_values_once_and_ignores_unjudged(spark):
             "value_coverage": 1 / 3,
         }
     ]
+
+
+def test_busy_organizations_brute_force(spark):
+    from collections import Counter
+
+    from rulegate.plans.reports import busy_organizations
+
+    # Made-up organizations with a skewed number of events each.
+    orgs = ["a"] * 50 + ["b"] * 30 + ["c"] * 15 + ["d"] * 4 + ["e"]
+    events = spark.createDataFrame([(o,) for o in orgs], "organization string")
+    got = {r["organization"]: (r["events"], r["share"]) for r in busy_organizations(events, 0.04).collect()}
+    counts = Counter(orgs)
+    want = {o: (n, n / len(orgs)) for o, n in counts.items() if n / len(orgs) >= 0.04}
+    assert got == want and set(got) == {"a", "b", "c", "d"}
