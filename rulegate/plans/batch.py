@@ -171,7 +171,7 @@ def route_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.route_failure(validate_replay(spark, data_dir))
 
 
-def route_failure_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_failure_without_unconfigured(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected replay verdicts without the unconfigured ones."""
     return V.route_failure(validate_replay(spark, data_dir), drop_unconfigured=True)
 

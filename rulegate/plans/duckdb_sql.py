@@ -458,7 +458,7 @@ ORACLE = {
     "reject_missing_rules": MISSING_RULES_SQL,
     "route_success": SUCCESS_ROUTE_SQL,
     "route_failure": FAILURE_ROUTE_SQL,
-    "route_failure_reference": FAILURE_ROUTE_WITHOUT_UNCONFIGURED_SQL,
+    "route_failure_without_unconfigured": FAILURE_ROUTE_WITHOUT_UNCONFIGURED_SQL,
     "status_counts": STATUS_COUNTS_SQL,
     "org_day_status": ORG_DAY_STATUS_SQL,
     "failure_rate_by_org": FAILURE_RATE_BY_ORG_SQL,
