@@ -6,6 +6,8 @@ top entries per key with a window over already-aggregated rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -173,44 +175,52 @@ def revoked_organizations(closure_changes: DataFrame, events: DataFrame) -> Data
     )
 
 
-def hot_organizations(events: DataFrame, top: int = 10) -> DataFrame:
-    """The organizations with the most events and their share of all events.
+def _leaders_with_total(events: DataFrame, top: int) -> DataFrame:
+    """The ``top`` organizations by events (ties by code), each with the total
+    number of events in ``_total``.
 
     The per-organization counts are computed once; the ranking keeps the top
     rows per task before merging, and the total is summed from the counts.
+    The window that attaches the total runs over at most top + 1 rows.
     """
     counts = events.groupBy("organization").agg(F.count(F.lit(1)).alias("events"))
     leaders = counts.orderBy(F.col("events").desc(), F.col("organization").asc()).limit(top)
     total = counts.agg(F.sum("events").alias("events")).select(
         F.lit(None).cast("string").alias("organization"), "events"
     )
-    # Both windows run over at most top + 1 rows.
     everyone = Window.partitionBy()
-    ranked = Window.orderBy(F.col("events").desc(), F.col("organization").asc())
     return (
         leaders.unionByName(total)
         .withColumn("_total", F.max(F.when(F.col("organization").isNull(), F.col("events"))).over(everyone))
         .where(F.col("organization").isNotNull())
-        .select(
-            F.row_number().over(ranked).cast("int").alias("rank_no"),
-            "organization",
-            "events",
-            (F.col("events") / F.col("_total")).alias("share"),
-        )
+    )
+
+
+def hot_organizations(events: DataFrame, top: int = 10) -> DataFrame:
+    """The organizations with the most events and their share of all events."""
+    ranked = Window.orderBy(F.col("events").desc(), F.col("organization").asc())
+    return _leaders_with_total(events, top).select(
+        F.row_number().over(ranked).cast("int").alias("rank_no"),
+        "organization",
+        "events",
+        (F.col("events") / F.col("_total")).alias("share"),
     )
 
 
 def busy_organizations(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Organizations holding at least ``min_share`` of all events, with their counts.
 
-    At most ``1 / min_share`` organizations can qualify, so the result is
-    bounded and small enough to hand to the driver (for example as the set of
-    organizations a streaming job spreads over several state groups).
+    At most ``1 / min_share`` organizations can each hold that share, and they
+    rank above every other organization, so the busiest ``ceil(1 / min_share)``
+    contain all of them: the exact answer comes from a bounded top-k, small
+    enough to hand to the driver (for example as the set of organizations a
+    streaming job spreads over several state groups).
     """
-    counts = events.groupBy("organization").agg(F.count(F.lit(1)).alias("events"))
-    total = counts.select(F.sum("events")).scalar()
-    return counts.where(F.col("events") >= F.lit(min_share) * total).select(
-        "organization", "events", (F.col("events") / total).alias("share")
+    top = math.ceil(1 / min_share)
+    return (
+        _leaders_with_total(events, top)
+        .where(F.col("events") >= F.lit(min_share) * F.col("_total"))
+        .select("organization", "events", (F.col("events") / F.col("_total")).alias("share"))
     )
 
 

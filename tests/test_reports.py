@@ -179,3 +179,12 @@ def test_busy_organizations_brute_force(spark):
     counts = Counter(orgs)
     want = {o: (n, n / len(orgs)) for o, n in counts.items() if n / len(orgs) >= 0.04}
     assert got == want and set(got) == {"a", "b", "c", "d"}
+
+
+def test_busy_organizations_keeps_every_tie_at_the_threshold(spark):
+    from rulegate.plans.reports import busy_organizations
+
+    # Made-up events: four organizations with exactly a quarter each.
+    events = spark.createDataFrame([(o,) for o in "abcd" * 3], "organization string")
+    got = sorted((r["organization"], r["events"], r["share"]) for r in busy_organizations(events, 0.25).collect())
+    assert got == [(o, 3, 0.25) for o in "abcd"]
