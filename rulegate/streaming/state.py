@@ -50,7 +50,7 @@ LOOKED_UP = T.StructType(
     [
         T.StructField("organization", T.StringType()),
         T.StructField("value", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
+        T.StructField("ts_us", T.LongType()),
         T.StructField("seq", T.LongType()),
         T.StructField("closure_seen", T.BooleanType()),
         T.StructField("closure_date", T.DateType()),
@@ -128,7 +128,7 @@ def lookup_in_state(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.D
             {
                 "organization": rows["organization"].to_numpy()[src],
                 "value": rows["value"].to_numpy()[src],
-                "ts": rows["ts"].to_numpy()[src],
+                "ts_us": ts[ev],
                 "seq": seq[ev],
                 "closure_seen": (cp >= 0) | bool(c_seen),
                 "closure_date": _pick(closure_dates, cp, c_date),

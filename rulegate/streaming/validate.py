@@ -110,7 +110,9 @@ def salted(rows: DataFrame, salts: int, hot: Sequence[str] | None = None) -> Dat
 def looked_up(rows: DataFrame, salts: int = DEFAULT_SALTS, hot: Sequence[str] | None = None) -> DataFrame:
     """Events with the configuration in force when they arrive, from keyed state."""
     return (
-        salted(rows.withColumn("ts_us", F.unix_micros("ts")), salts, hot)
+        # Times travel to Python as microseconds only: one long column is
+        # cheaper to move through Arrow than a long and a timestamp.
+        salted(rows.withColumn("ts_us", F.unix_micros("ts")).drop("ts"), salts, hot)
         .groupBy("organization", "salt")
         .applyInPandasWithState(
             lookup_in_state,
@@ -140,7 +142,11 @@ def verdicts_of(looked: DataFrame) -> DataFrame:
             F.col("rules").alias("rules"),
         ),
     )
-    return judge(looked.withColumn("closure", closure).withColumn("rule_set", rule_set))
+    return judge(
+        looked.withColumn("ts", F.timestamp_micros("ts_us"))
+        .withColumn("closure", closure)
+        .withColumn("rule_set", rule_set)
+    )
 
 
 def validated(
