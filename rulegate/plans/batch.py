@@ -259,6 +259,15 @@ def config_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.config_churn(R.ingest_closure_dates(t.closure_records()), R.ingest_parameters(t.parameter_records()))
 
 
+def events_after_closure_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events sent after the typed closure date in force at their time, per organization and date."""
+    feeds = VAL.typed_feeds(_t(spark, data_dir))
+    with_closure = attach_as_of(feeds.events, feeds.closures, None).select(
+        "organization", "ts", F.col("closure.closure_date").alias("closure_date")
+    )
+    return P.events_after_closure_date(with_closure)
+
+
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each organization's events and values its current rule list covers."""
     return P.rule_coverage(validate_snapshot(spark, data_dir))

@@ -423,6 +423,11 @@ BUSY_ORGANIZATIONS_SQL = (
     "SELECT organization, events, events::DOUBLE / (SELECT sum(events) FROM c) AS share FROM c"
     " WHERE events >= 0.01::DOUBLE * (SELECT sum(events) FROM c)"
 )
+EVENTS_AFTER_CLOSURE_DATE_SQL = (
+    "WITH" + INGESTED_CTE + TYPED_CTE + _verdicts("tr", "ev", "cl_typed", "pr_typed", "asof")
+    + "\nSELECT organization, closure_date, count(*) AS events, min(ts) AS first_ts, max(ts) AS last_ts"
+    f" FROM tr_seen WHERE closure_date IS NOT NULL AND {_UTC_DATE.format('ts')} > closure_date GROUP BY ALL"
+)
 ONBOARDING_LAG_SQL = (
     "WITH" + INGESTED_CTE + ",\nfc AS (SELECT organization, min(ts) AS first_closure_ts FROM cl GROUP BY organization)\n"
     "SELECT e.organization, min(e.ts) AS first_event_ts, any_value(fc.first_closure_ts) AS first_closure_ts,"
@@ -486,6 +491,7 @@ ORACLE = {
     "rule_coverage": RULE_COVERAGE_SQL,
     "onboarding_lag": ONBOARDING_LAG_SQL,
     "busy_organizations": BUSY_ORGANIZATIONS_SQL,
+    "events_after_closure_date": EVENTS_AFTER_CLOSURE_DATE_SQL,
     "verdict_windows": VERDICT_WINDOW_COUNTS_SQL,
     "validate_stream": REPLAY_VERDICTS_SQL,
     "validate_stream_defaults": REPLAY_DEFAULTS_VERDICTS_SQL,

@@ -305,3 +305,25 @@ def onboarding_lag(events: DataFrame, closures: DataFrame) -> DataFrame:
             "events_before_closure",
         )
     )
+
+
+def events_after_closure_date(events_with_closure: DataFrame) -> DataFrame:
+    """Events sent on a UTC day later than the closure date in force at their time.
+
+    Validation only asks whether a closure date is in force, never what it
+    is, so an organization keeps being served after the date it closes; this
+    audit lists, per organization and closure date, how many events came in
+    after that date and when. Takes events with ``organization``, ``ts`` and
+    the ``closure_date`` in force (the point-in-time lookup's output); one
+    hash aggregate with a map-side partial step.
+    """
+    day = utc_date("ts")
+    return (
+        events_with_closure.where(F.col("closure_date").isNotNull() & (day > F.col("closure_date")))
+        .groupBy("organization", "closure_date")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )

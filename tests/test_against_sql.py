@@ -47,6 +47,7 @@ ODD = [
     "quarantine_rate_by_partition",
     "rule_coverage",
     "onboarding_lag",
+    "events_after_closure_date",
 ]
 
 
