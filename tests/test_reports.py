@@ -188,3 +188,24 @@ def test_busy_organizations_keeps_every_tie_at_the_threshold(spark):
     events = spark.createDataFrame([(o,) for o in "abcd" * 3], "organization string")
     got = sorted((r["organization"], r["events"], r["share"]) for r in busy_organizations(events, 0.25).collect())
     assert got == [(o, 3, 0.25) for o in "abcd"]
+
+
+def test_events_after_closure_date_counts_only_later_days(spark):
+    import datetime as dt
+
+    from rulegate.plans.reports import events_after_closure_date
+
+    utc = dt.timezone.utc
+    day = dt.date(2026, 10, 3)
+    # Made-up events with the closure date in force: on the day itself, a day
+    # later (twice), under a revocation (null date) and before the date.
+    rows = [
+        ("a", dt.datetime(2026, 10, 3, 23, 59, 59, tzinfo=utc), day),
+        ("a", dt.datetime(2026, 10, 4, 0, 0, 0, tzinfo=utc), day),
+        ("a", dt.datetime(2026, 10, 5, 8, 0, 0, tzinfo=utc), day),
+        ("b", dt.datetime(2026, 10, 6, 8, 0, 0, tzinfo=utc), None),
+        ("c", dt.datetime(2026, 10, 1, 8, 0, 0, tzinfo=utc), day),
+    ]
+    df = spark.createDataFrame(rows, "organization string, ts timestamp, closure_date date")
+    got = [(r["organization"], r["closure_date"], r["events"]) for r in events_after_closure_date(df).collect()]
+    assert got == [("a", day, 2)]
