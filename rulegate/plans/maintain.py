@@ -34,10 +34,21 @@ class ConfigTable:
         self.path = path.rstrip("/")
 
     def latest_version(self) -> int | None:
-        """Number of the newest complete version, or None before the first merge."""
+        """Number of the newest complete version, or None before the first merge.
+
+        The version numbers come from listing the table's data files (the
+        ``binaryFile`` source with only the partition column selected reads
+        no file contents), so finding the newest version does not read the
+        rows of every version.
+        """
         try:
-            versions = self.spark.read.parquet(self.path).select("version").distinct()
-            row = versions.agg(F.max("version").alias("v")).first()
+            files = (
+                self.spark.read.format("binaryFile")
+                .option("pathGlobFilter", "*.parquet")
+                .load(self.path)
+                .select("version")
+            )
+            row = files.agg(F.max("version").alias("v")).first()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return None
