@@ -278,21 +278,22 @@ def onboarding_lag(events: DataFrame, closures: DataFrame) -> DataFrame:
     configured, so this sizes what late onboarding costs. An update orders
     before an event with the same time, so such an event is not counted.
     Organizations never configured have no first closure and count all their
-    events. The first closure per organization has one row per organization;
-    the events are pre-aggregated per (organization, time) before the join,
-    and the join is left to Spark's size checks and skew handling.
+    events. The first closure has one row per organization, so the join is
+    left to Spark's size checks (a broadcast while it is small, else a
+    shuffled join whose hot keys adaptive execution splits); the per-
+    organization aggregate then combines map-side before its shuffle.
     """
     first_closure = closures.groupBy("organization").agg(F.min("ts").alias("first_closure_ts"))
-    per_instant = events.groupBy("organization", "ts").agg(F.count(F.lit(1)).alias("n"))
     before = F.col("first_closure_ts").isNull() | (F.col("ts") < F.col("first_closure_ts"))
     return (
-        per_instant.join(first_closure, "organization", "left")
+        events.select("organization", "ts")
+        .join(first_closure, "organization", "left")
         .groupBy("organization")
         .agg(
             F.min("ts").alias("first_event_ts"),
             F.max("first_closure_ts").alias("first_closure_ts"),
-            F.sum("n").cast("long").alias("events"),
-            F.sum(F.when(before, F.col("n")).otherwise(F.lit(0))).cast("long").alias("events_before_closure"),
+            F.count(F.lit(1)).alias("events"),
+            F.sum(before.cast("long")).alias("events_before_closure"),
         )
         .select(
             "organization",
