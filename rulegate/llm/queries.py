@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rulegate.llm import decontamination, packing, quality
+from rulegate.llm.near_duplicates import near_duplicate_groups
 from rulegate.llm.tables import stored
 
 
@@ -41,3 +42,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return decontamination.find_contamination(
         read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
     )
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the smallest id of its group of near copies, over shingles of two words."""
+    return near_duplicate_groups(read_table(spark, root, "documents"), width=2)
