@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rulegate.llm import decontamination, packing, quality
+from rulegate.llm.lines import deduplicate_lines
 from rulegate.llm.near_duplicates import near_duplicate_groups
 from rulegate.llm.tables import stored
 
@@ -47,3 +48,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the smallest id of its group of near copies, over shingles of two words."""
     return near_duplicate_groups(read_table(spark, root, "documents"), width=2)
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line of the corpus."""
+    docs = deduplicate_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "text", F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed"), "removed_lines")
