@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rulegate.llm import decontamination, packing, quality
+from rulegate.llm.language_model import score_documents
 from rulegate.llm.lines import deduplicate_lines
 from rulegate.llm.near_duplicates import near_duplicate_groups
 from rulegate.llm.tables import stored
@@ -54,3 +55,10 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line of the corpus."""
     docs = deduplicate_lines(read_table(spark, root, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "text", F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed"), "removed_lines")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log probability under a model that a tenth of the documents is held out from."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return score_documents(docs, held_out)
