@@ -10,6 +10,7 @@ from rulegate.llm import decontamination, packing, quality
 from rulegate.llm.language_model import score_documents
 from rulegate.llm.lines import deduplicate_lines
 from rulegate.llm.near_duplicates import near_duplicate_groups
+from rulegate.llm.suffixes import remove_repeats
 from rulegate.llm.tables import stored
 
 
@@ -62,3 +63,13 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return score_documents(docs, held_out)
+
+
+def removed_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without strings of 200 bytes that occur elsewhere too."""
+    docs = remove_repeats(read_table(spark, root, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
+    return docs.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
