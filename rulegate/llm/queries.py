@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rulegate.llm import decontamination, packing, quality
+from rulegate.llm import decontamination, packing, personal_data, quality
 from rulegate.llm.language_model import score_documents
 from rulegate.llm.lines import deduplicate_lines
 from rulegate.llm.near_duplicates import near_duplicate_groups
@@ -73,3 +73,14 @@ def removed_repeats(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data, and words that give it away."""
+    found = personal_data.personal_data(read_table(spark, root, "documents"))
+    base = F.concat(*(personal_data.labels(F.col(kind), kind) for kind in personal_data.PATTERNS))
+    return found.select(
+        "doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in personal_data.PATTERNS),
+        F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"),
+        F.array_join(F.concat(base, personal_data.labels(F.col("terms"), "term")), ",").alias("spans"),
+    )
