@@ -70,9 +70,10 @@ def _line_counts(data: np.ndarray) -> tuple[int, int]:
     return len(lines), len(lines) - len(set(lines))
 
 
-def _measure(batches: Iterator[pa.RecordBatch], id_column: str) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Iterator[pa.RecordBatch], text: str, kept: list[str]) -> Iterator[pa.RecordBatch]:
+    """The kept columns and the counts of each row."""
     for batch in batches:
-        data, offsets = T.byte_column(batch, "text")
+        data, offsets = T.byte_column(batch, text)
         counts = {name: np.zeros(batch.num_rows, np.int64) for name in COUNTS}
         for lo, hi in T.slices(offsets):
             bounds = offsets[lo : hi + 1]
@@ -99,18 +100,18 @@ def _measure(batches: Iterator[pa.RecordBatch], id_column: str) -> Iterator[pa.R
                 one = data[offsets[row] : offsets[row + 1]]
                 counts["n_lines"][row], counts["n_dup_lines"][row] = _line_counts(one)
         yield pa.record_batch(
-            [batch.column(0), *(pa.array(counts[name]) for name in COUNTS)],
-            names=[id_column, *COUNTS],
+            [*(batch.column(batch.schema.get_field_index(c)) for c in kept), *map(pa.array, counts.values())],
+            names=[*kept, *COUNTS],
         )
 
 
 def text_statistics(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """One row per input row: its id and the counts of COUNTS over its whole text."""
-    kind = docs.schema[id_column].dataType.simpleString()
-    fields = ", ".join(f"{name} long" for name in COUNTS)
-    return docs.select(id_column, F.col("text").cast("string").alias("text")).mapInArrow(
-        lambda batches: _measure(batches, id_column), f"`{id_column}` {kind}, {fields}"
-    )
+    texts = docs.select(id_column, F.col("text").cast("string").alias("text"))
+    schema = docs.select(id_column).schema
+    for name in COUNTS:
+        schema = schema.add(name, "long")
+    return texts.mapInArrow(lambda batches: _measure(batches, "text", [id_column]), schema)
 
 
 def share(name: str) -> Column:
@@ -251,3 +252,14 @@ def judge(statistics: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
     """Add ``rule`` (the rule that rejects the document, or null) to the statistics."""
     rules = learn_rules(*labelled_shares(statistics, labels, max_labelled))
     return statistics.withColumn("rule", rule_number(rules))
+
+
+def drop_rejected(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The documents, all columns kept, that no rule rejects; texts are measured where they lie."""
+    names = [f"column_{i}" for i in range(len(docs.columns))]
+    plain, text = docs.toDF(*names), names[docs.columns.index("text")]
+    schema = plain.schema
+    for name in COUNTS:
+        schema = schema.add(name, "long")
+    measured = plain.mapInArrow(lambda batches: _measure(batches, text, names), schema)
+    return measured.where(rule_number(rules).isNull()).select(*names).toDF(*docs.columns)
