@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from pyspark.sql.types import LongType, StructField, StructType
+
 from rulegate.llm import text as T
 
 #: Counts made for every text.
@@ -26,6 +28,8 @@ COUNTS = (
     "n_lines", "n_upper", "n_digits", "n_marks",
 )
 
+_COUNT_FIELDS = [StructField(name, LongType()) for name in COUNTS]
+
 #: Shares that the rules compare with thresholds, each as (numerator, denominator).
 SHARES = {
     "chars_per_word": ("word_chars", "n_words"),
@@ -108,9 +112,7 @@ def _measure(batches: Iterator[pa.RecordBatch], text: str, kept: list[str]) -> I
 def text_statistics(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """One row per input row: its id and the counts of COUNTS over its whole text."""
     texts = docs.select(id_column, F.col("text").cast("string").alias("text"))
-    schema = docs.select(id_column).schema
-    for name in COUNTS:
-        schema = schema.add(name, "long")
+    schema = StructType([docs.schema[id_column], *_COUNT_FIELDS])
     return texts.mapInArrow(lambda batches: _measure(batches, "text", [id_column]), schema)
 
 
@@ -258,8 +260,6 @@ def drop_rejected(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """The documents, all columns kept, that no rule rejects; texts are measured where they lie."""
     names = [f"column_{i}" for i in range(len(docs.columns))]
     plain, text = docs.toDF(*names), names[docs.columns.index("text")]
-    schema = plain.schema
-    for name in COUNTS:
-        schema = schema.add(name, "long")
+    schema = StructType([*plain.schema.fields, *_COUNT_FIELDS])
     measured = plain.mapInArrow(lambda batches: _measure(batches, text, names), schema)
     return measured.where(rule_number(rules).isNull()).select(*names).toDF(*docs.columns)
