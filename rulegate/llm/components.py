@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, functions as F
 from rulegate.llm.tables import stored
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b); the component is its smallest node.
 
@@ -18,15 +23,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stored(
         edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges"
     )
-    state = None
+    state = _fingerprint(edges)
     while True:
         both = edges.union(edges.select("v", "u"))
         lowest = both.groupBy("u").agg(F.min("v").alias("low")).withColumn("low", F.least("u", "low"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         parent = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(parent, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
         edges = stored(small.union(parent).distinct(), "edges")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        now = _fingerprint(edges)
         if now == state:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 edges.select("v", "v").distinct()

@@ -167,7 +167,7 @@ def link_items(
     those pairs (x, y) of items whose exact similarity reaches the threshold.
     """
     members = stored(members.join(items, "id").withColumn("component", F.col("id")), "members")
-    links, tested = None, None
+    links, tested, groups = None, None, None
     for turn in range(hub_rounds + 1):
         keys = members.groupBy("key").agg(
             F.min_by(F.struct("id", "component", "sketch"), F.xxhash64("id", "key", F.lit(turn))).alias("hub"),
@@ -191,19 +191,21 @@ def link_items(
         if pairs.isEmpty():
             continue
         found = stored(verify(pairs), "links")
-        links = found if links is None else links.union(found)
         tested = pairs if tested is None else tested.union(pairs)
-        if turn < hub_rounds and not found.isEmpty():
-            groups = connected_components(links.toDF("a", "b")).withColumnRenamed("component", "group")
+        if found.isEmpty():
+            continue
+        links = found if links is None else links.union(found)
+        groups = connected_components(links.toDF("a", "b")).withColumnRenamed("component", "group")
+        if turn < hub_rounds:
             members = stored(
                 members.join(groups, members["id"] == groups["node"], "left").select(
                     "key", "id", "sketch", F.coalesce("group", "id").alias("component")
                 ),
                 "members",
             )
-    if links is None:
+    if groups is None:
         return items.select("id", F.col("id").alias("component")).limit(0)
-    return connected_components(links.toDF("a", "b")).withColumnRenamed("node", "id")
+    return groups.toDF("id", "component")
 
 
 def verified_pairs(
