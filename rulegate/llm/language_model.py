@@ -207,7 +207,7 @@ def _total(buckets: DataFrame, totals: Totals | None, burn_in: int, samples: int
         buckets.mapInArrow(lambda b: _sums(b, totals, burn_in, samples), "name string, sample long, context long, value double")
         .groupBy("name", "sample", "context").agg(F.sum("value").alias("value")).toPandas()
     )
-    one = rows.groupby("name")["value"].sum()
+    one = {name: 0.0 for name in _COUNTS} | rows.groupby("name")["value"].sum().to_dict()
     table = lambda name, n: np.array([[*_dense(rows[(rows["name"] == name) & (rows["sample"] == s)])] for s in range(n)])
     discount = lambda name: float(np.clip(one[f"{name}_1"] / max(one[f"{name}_1"] + 2 * one[f"{name}_2"], 1), 0.1, 0.95))
     return Totals(

@@ -188,8 +188,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def deduplicate_lines(docs: DataFrame, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
     """The documents, all columns kept, without the lines that repeat an earlier one.
 
-    Adds ``removed_lines``, the numbers of the removed lines (null: none).
+    Adds ``removed_lines``, the numbers of the removed lines (null: none), in place of a
+    column of that name.
     """
+    docs = docs.drop("removed_lines")
     removed = repeated_lines(docs, percent, id_column).withColumnRenamed("lines", "removed_lines")
     joined = docs.join(removed, id_column, "left").select(*docs.columns, "removed_lines")
     return joined.mapInArrow(_cut, joined.schema)
