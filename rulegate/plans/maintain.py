@@ -7,12 +7,14 @@ entry with the largest (ts, seq). That reduction is associative, commutative
 and idempotent, so the table is the same however updates are cut into
 batches, and merging a batch a second time changes nothing.
 
-Each merge writes a new version folder (``version=N``), so readers never see
-a half-written table and a failed merge leaves the previous version intact.
+Each merge writes a new version folder (``version=N``) and then a record of its
+completion. Only recorded versions count, so readers never see a half-written
+table, and the merge after a failed one starts from the last complete version.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,26 +36,14 @@ class ConfigTable:
         self.path = path.rstrip("/")
 
     def latest_version(self) -> int | None:
-        """Number of the newest complete version, or None before the first merge.
-
-        The version numbers come from listing the table's data files (the
-        ``binaryFile`` source with only the partition column selected reads
-        no file contents), so finding the newest version does not read the
-        rows of every version.
-        """
+        """Number of the newest complete version, or None before the first merge."""
         try:
-            files = (
-                self.spark.read.format("binaryFile")
-                .option("pathGlobFilter", "*.parquet")
-                .load(self.path)
-                .select("version")
-            )
-            row = files.agg(F.max("version").alias("v")).first()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
-            raise
-        return None if row is None or row["v"] is None else int(row["v"])
+            row = self.spark.read.schema("done long").parquet(f"{self.path}/completed").agg(F.max("done")).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return row[0]
 
     def _entries(self, version: int | None) -> DataFrame | None:
         if version is None:
@@ -93,6 +83,8 @@ class ConfigTable:
         )
         version = (current or 0) + 1
         merged.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        done = self.spark.createDataFrame([(version,)], "done long").coalesce(1)
+        done.write.mode("append").parquet(f"{self.path}/completed")
         return version
 
     def read(self) -> DataFrame:

@@ -6,15 +6,13 @@ tagged, unioned and grouped by organization, and one small state row per
 organization holds
 
 * the closure update in force (date, ts, seq, whether one was seen),
-* the rule update in force (list, ts, seq, whether one was seen),
-* per broker partition, the highest event offset already judged.
+* the rule update in force (list, ts, seq, whether one was seen).
 
 Within a trigger a key's rows are sorted by (ts, kind, seq); each event sees
 the latest accepted update before it, or the stored one. An update older
 than the stored update of its kind is ignored, so the final state equals the
-compaction of the feeds. Event offsets rise with arrival within a broker
-partition, so a redelivered copy is recognised by an offset at or below the
-stored high-water mark, and state stays bounded by the number of partitions.
+compaction of the feeds. Redelivered copies are removed by their identity
+before rows get here, so events may arrive in any order of offsets.
 
 A busy organization can be spread over ``salts`` groups: events go to one
 salt by a hash of their seq, updates are copied to every salt of the
@@ -41,8 +39,6 @@ STATE = T.StructType(
         T.StructField("rules_ts", T.LongType()),
         T.StructField("rules_seq", T.LongType()),
         T.StructField("rules", T.ArrayType(T.StringType())),
-        T.StructField("hwm_partitions", T.ArrayType(T.IntegerType())),
-        T.StructField("hwm_offsets", T.ArrayType(T.LongType())),
     ]
 )
 
@@ -59,7 +55,7 @@ LOOKED_UP = T.StructType(
     ]
 )
 
-_EMPTY = (False, None, None, None, False, None, None, None, [], [])
+_EMPTY = (False, None, None, None, False, None, None, None)
 
 
 def _newer(ts: np.ndarray, seq: np.ndarray, stored_ts, stored_seq) -> np.ndarray:
@@ -89,26 +85,15 @@ def lookup_in_state(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     parts = list(chunks)
     rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
     st = state.get if state.exists else _EMPTY
-    (c_seen, c_ts, c_seq, c_date, r_seen, r_ts, r_seq, r_rules, hwm_p, hwm_o) = st
-    hwm = dict(zip(hwm_p or [], hwm_o or []))
+    (c_seen, c_ts, c_seq, c_date, r_seen, r_ts, r_seq, r_rules) = st
 
     kind = rows["kind"].to_numpy()
     ts = rows["ts_us"].to_numpy()
     seq = rows["seq"].to_numpy()
-    is_event = kind == S.KIND_EVENT
-    partition = rows["partition"].to_numpy(dtype="float64", na_value=-1.0).astype(np.int64)
-    offset = rows["offset"].to_numpy(dtype="float64", na_value=-1.0).astype(np.int64)
-    keep = np.ones(len(rows), dtype=bool)
-    if hwm and is_event.any():
-        limit = np.full(len(rows), -1, dtype=np.int64)
-        for p, off in hwm.items():
-            limit[partition == p] = off
-        keep = ~is_event | (offset > limit)
 
     # Sort by (ts, kind, seq); copies of a record are equal in all three,
     # so after sorting they are neighbours and all but the first are dropped.
     order = np.lexsort((seq, kind, ts))
-    order = order[keep[order]]
     kind, ts, seq = kind[order], ts[order], seq[order]
     if len(order) > 1:
         first = np.ones(len(order), dtype=bool)
@@ -136,9 +121,6 @@ def lookup_in_state(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.D
                 "rules": _pick(rule_lists, rp, r_rules),
             }
         )
-        ev_part, ev_off = partition[src], offset[src]
-        for p in np.unique(ev_part).tolist():
-            hwm[p] = max(int(ev_off[ev_part == p].max()), hwm.get(p, -1))
 
     if len(order):
         if c_pos[-1] >= 0:
@@ -151,7 +133,4 @@ def lookup_in_state(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.D
             r_rules = [str(x) for x in r_rules]
         if c_date is not None and pd.isna(c_date):
             c_date = None
-        held = sorted(hwm)
-        state.update(
-            (bool(c_seen), c_ts, c_seq, c_date, bool(r_seen), r_ts, r_seq, r_rules, held, [hwm[p] for p in held])
-        )
+        state.update((bool(c_seen), c_ts, c_seq, c_date, bool(r_seen), r_ts, r_seq, r_rules))

@@ -32,13 +32,14 @@ from rulegate.streaming.state import LOOKED_UP, STATE, lookup_in_state
 
 DEFAULT_SALTS = 4
 
-_TAGGED_COLUMNS = ("organization", "kind", "ts", "seq", "partition", "offset", "value", "closure_date", "rules")
+#: How long a record's identity is remembered to recognise a redelivered copy.
+COPY_WINDOW = "7 days"
+
+_TAGGED_COLUMNS = ("organization", "kind", "ts", "seq", "value", "closure_date", "rules")
 
 
 def _tag(df: DataFrame, kind: int) -> DataFrame:
     typed = {
-        "partition": "int",
-        "offset": "long",
         "value": "string",
         "closure_date": "date",
         "rules": "array<string>",
@@ -54,16 +55,33 @@ def _tag(df: DataFrame, kind: int) -> DataFrame:
     return df.select(*cols)
 
 
+def without_copies(raw: DataFrame, window: str | None = COPY_WINDOW) -> DataFrame:
+    """A stream of broker records, each (topic, partition, offset) once.
+
+    A copy is recognised for ``window`` after its first arrival. The watermark
+    follows the arrival time, not the producer's, so no record counts as late,
+    however old its timestamp or low its offset. A source that delivers every
+    offset once per checkpoint, such as Kafka, can pass None and keep no state.
+    """
+    if window is None:
+        return raw
+    return (
+        raw.withColumn("arrival", F.current_timestamp())
+        .withWatermark("arrival", window)
+        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+        .drop("arrival")
+    )
+
+
 def tagged_rows(classified: DataFrame, defaults: DataFrame | None = None) -> DataFrame:
     """Usable records of all feeds (and optional defaults) as tagged rows.
 
-    Copies are not removed here; the keyed state recognises them, so no
-    unbounded deduplication state is kept.
+    Copies are removed before, by ``without_copies``.
     """
     rows = (
         _tag(R.closures_from_classified(classified), S.KIND_CLOSURE)
         .unionByName(_tag(R.parameters_from_classified(classified), S.KIND_RULES))
-        .unionByName(_tag(R.events_from_classified(classified, keep_position=True), S.KIND_EVENT))
+        .unionByName(_tag(R.events_from_classified(classified), S.KIND_EVENT))
     )
     if defaults is not None:
         start = epoch_start()
@@ -154,9 +172,11 @@ def validated(
     defaults: DataFrame | None = None,
     salts: int = DEFAULT_SALTS,
     hot: Sequence[str] | None = None,
+    copy_window: str | None = COPY_WINDOW,
 ) -> DataFrame:
     """Streaming verdicts of a stream of raw broker records."""
-    return verdicts_of(looked_up(tagged_rows(R.classify(raw), defaults), salts, hot))
+    classified = R.classify(without_copies(raw, copy_window))
+    return verdicts_of(looked_up(tagged_rows(classified, defaults), salts, hot))
 
 
 def with_destination(verdicts: DataFrame) -> DataFrame:

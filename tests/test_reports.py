@@ -72,11 +72,12 @@ def test_approx_distinct_within_bound(spark, small_dir):
 def test_lateness_quantiles_within_rank_bound(spark, small_dir):
     raw = Tables(spark, small_dir).raw_records()
     got = {r["topic"]: r for r in D.approx_lateness_quantiles(raw).collect()}
-    rows = D._with_prior_max(raw, D.OFFSET_BUCKET).collect()
-    by_topic = {}
-    for r in rows:
-        late = 0.0 if r["prior_max_timestamp"] is None else max((r["prior_max_timestamp"] - r["timestamp"]).total_seconds(), 0.0)
-        by_topic.setdefault(r["topic"], []).append(late)
+    records = {(r["topic"], r["partition"], r["offset"]): r["timestamp"] for r in raw.collect()}
+    by_topic, latest = {}, {}
+    for (topic, partition, _), sent in sorted(records.items()):
+        before = latest.get((topic, partition), sent)
+        by_topic.setdefault(topic, []).append(max((before - sent).total_seconds(), 0.0))
+        latest[topic, partition] = max(before, sent)
     for topic, values in by_topic.items():
         values.sort()
         n = len(values)
@@ -209,3 +210,17 @@ def test_events_after_closure_date_counts_only_later_days(spark):
     df = spark.createDataFrame(rows, "organization string, ts timestamp, closure_date date")
     got = [(r["organization"], r["closure_date"], r["events"]) for r in events_after_closure_date(df).collect()]
     assert got == [("a", day, 2)]
+
+
+def test_half_written_config_version_is_not_read(spark, small_dir):
+    from rulegate.session import fresh_dir
+
+    t = Tables(spark, small_dir)
+    closures, rules = R.ingest_closure_dates(t.closure_records()), R.ingest_parameters(t.parameter_records())
+    table = maintain.ConfigTable(spark, fresh_dir(spark, "config-broken"))
+    table.merge(closures, rules)
+    before = sorted(map(str, table.read().collect()))
+    spark.read.parquet(f"{table.path}/version=1").limit(3).write.parquet(f"{table.path}/version=2")
+    assert sorted(map(str, table.read().collect())) == before
+    table.merge(closures.limit(0), rules.limit(0))
+    assert sorted(map(str, table.read().collect())) == before
