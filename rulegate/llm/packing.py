@@ -17,6 +17,8 @@ one by one. Every id of every document is in exactly one piece.
 
 from __future__ import annotations
 
+import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,31 +34,42 @@ SEQUENCE_BITS = 36
 PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+_ALPHANUMERIC = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+_STOP = np.zeros(256, bool)
+_STOP[[ord("."), ord(",")]] = True
+
+
 class WordIds(dict):
-    """Ids of white-space-separated words as little-endian 32-bit bytes, tokenized on first use.
+    """Ids of words as little-endian 32-bit bytes, each word tokenized on first use.
 
-    The tokenizer must treat words on either side of white space independently and drop
-    the white space itself. At most ``limit`` words are remembered.
+    The tokenizer must lower-case texts, drop white space and treat words on either side
+    of it independently, and letters or digits apart from a full stop or comma after
+    them. So "Word." and "word" share an entry. At most ``limit`` words are remembered.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 800_000):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         with open(path, encoding="utf-8") as f:
             self.tokenizer = Tokenizer.from_str(f.read())
         self.limit = limit
 
-    def encode(self, data: bytes) -> bytes:
-        words = data.split()
+    def encode(self, texts: list[np.ndarray]) -> list[bytes]:
+        """The ids of texts given as UTF-8 bytes; their new words are tokenized together."""
         if len(self) > self.limit:
             self.clear()
-        new = list({w for w in words if w not in self})
+        words = []
+        for text in texts:
+            stops = np.flatnonzero(_ALPHANUMERIC[text[:-1]] & _STOP[text[1:]]) + 1
+            words.append(np.insert(text, stops, 32).tobytes().lower().split())
+        new = [word for word in set().union(*words) if word not in self]
         for at in range(0, len(new), 4096):
             part = new[at : at + 4096]
             found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
             for word, one in zip(part, found):
-                self[word] = np.array(one.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+                self[word] = struct.pack(f"<{len(one)}I", *one.ids)
+        return [b"".join(map(self.__getitem__, own)) for own in words]
 
 
 class Packer:
@@ -166,11 +179,13 @@ def pack_documents(
                 + [(n, pa.int64()) for n in ("start", "length", "doc_tokens", "sequence_id", "offset")]
                 + [("ids", pa.binary())]
             )
-            for row, key in enumerate(batch.column(0).to_pylist()):
-                ids = words.encode(data[offsets[row] : offsets[row + 1]].tobytes()) + end
-                for piece in packer.add(key, np.frombuffer(ids, "<u4")):
-                    rows.append(piece)
-                    held += piece[2]
+            keys = batch.column(0).to_pylist()
+            for lo, hi in T.slices(offsets):
+                texts = [data[a:b] for a, b in zip(offsets[lo:hi], offsets[lo + 1 : hi + 1])]
+                for key, ids in zip(keys[lo:hi], words.encode(texts)):
+                    for piece in packer.add(key, np.frombuffer(ids + end, "<u4")):
+                        rows.append(piece)
+                        held += piece[2]
                 if held > 1 << 20:
                     yield _table(rows, schema)
                     rows, held = [], 0
