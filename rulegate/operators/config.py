@@ -4,9 +4,9 @@ A closure change sets (or, with a null date, revokes) an organization's
 closure date; a rule change replaces its whole rule list. Changes are ordered
 by (ts, seq). Copies of a change share its seq and count once.
 
-Compaction uses ``max(struct(ts, seq, payload))`` per organization: a hash
-aggregate with a map-side partial step, so copies and hot organizations are
-reduced before the shuffle and no key is gathered into one task.
+Compaction uses ``max(struct(ts, seq, payload))`` per organization: an
+aggregate with a map-side partial step (sort-based, as the payload has no fixed
+size), so copies and hot organizations are reduced before the shuffle.
 """
 
 from __future__ import annotations

@@ -278,22 +278,35 @@ def onboarding_lag(events: DataFrame, closures: DataFrame) -> DataFrame:
     configured, so this sizes what late onboarding costs. An update orders
     before an event with the same time, so such an event is not counted.
     Organizations never configured have no first closure and count all their
-    events. The first closure has one row per organization, so the join is
-    left to Spark's size checks (a broadcast while it is small, else a
-    shuffled join whose hot keys adaptive execution splits); the per-
-    organization aggregate then combines map-side before its shuffle.
+    events. Events are counted by organization and hour before they meet the first
+    closure; only those of the closure's own hour are compared one by one, by
+    (organization, hour), so a busy organization is never joined event by event.
     """
     first_closure = closures.groupBy("organization").agg(F.min("ts").alias("first_closure_ts"))
-    before = F.col("first_closure_ts").isNull() | (F.col("ts") < F.col("first_closure_ts"))
+    hour = lambda ts: F.floor(F.unix_micros(ts) / F.lit(3_600_000_000))
+    first_closure = first_closure.withColumn("closure_hour", hour("first_closure_ts"))
+    timed = events.select("organization", "ts", hour("ts").alias("hour"))
+    hourly = timed.groupBy("organization", "hour").agg(F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("n"))
+    same_hour = (
+        timed.join(first_closure.withColumnRenamed("closure_hour", "hour"), ["organization", "hour"])
+        .where(F.col("ts") < F.col("first_closure_ts"))
+        .groupBy("organization", "hour")
+        .agg(F.count(F.lit(1)).alias("n_same_hour"))
+    )
+    before = (
+        F.when(F.col("closure_hour").isNull() | (F.col("hour") < F.col("closure_hour")), F.col("n"))
+        .when(F.col("hour") == F.col("closure_hour"), F.coalesce("n_same_hour", F.lit(0)))
+        .otherwise(0)
+    )
     return (
-        events.select("organization", "ts")
+        hourly.join(same_hour, ["organization", "hour"], "left")
         .join(first_closure, "organization", "left")
         .groupBy("organization")
         .agg(
-            F.min("ts").alias("first_event_ts"),
+            F.min("first_ts").alias("first_event_ts"),
             F.max("first_closure_ts").alias("first_closure_ts"),
-            F.count(F.lit(1)).alias("events"),
-            F.sum(before.cast("long")).alias("events_before_closure"),
+            F.sum("n").alias("events"),
+            F.sum(before).alias("events_before_closure"),
         )
         .select(
             "organization",
