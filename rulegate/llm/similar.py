@@ -8,7 +8,7 @@ are one item from the start. The steps:
    so a key that a third of all items carry reaches the shuffle once per task. The keys
    travel as arrays of numbers, which costs a few bytes each.
 2. ``link_items`` finds the components of all items whose exact similarity reaches the
-   threshold. Within a key, members are first compared with a randomly drawn hub; after
+   threshold. Within a key, members are first compared with randomly drawn hubs; after
    ``hub_rounds`` of that, every member that is not in its key's largest component is
    compared with all members of other components. Pairs that are already in one component
    are never formed. A 64-bit sketch of each item rules out pairs that are far apart.
@@ -31,6 +31,10 @@ HELD_KEYS = 2_000_000
 #: Sketches of items at similarity 0.8 differ in 6.4 of 64 bits on average and in more than this once in a million.
 MAX_SKETCH_BITS = 20
 
+#: Hubs that an item is compared with in one round, nearest first. A group of near copies
+#: whose members are often just below the threshold holds together by then.
+HUBS = 6
+
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(0, 2**32, 1024, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _SALTS = _random.integers(0, 2**63, 1024, dtype=np.uint64) | np.uint64(1)
@@ -176,7 +180,8 @@ def link_items(
         if turn < hub_rounds:
             pairs = members.join(keys, "key").where("component != hub.component").where(_near("sketch", "hub.sketch"))
             away = F.bit_count(F.col("sketch").bitwiseXOR(F.col("hub.sketch")))
-            pairs = pairs.groupBy("id").agg(F.min_by("hub.id", away).alias("hub"))
+            nearest = F.slice(F.array_sort(F.collect_set(F.struct(away.alias("away"), "hub.id"))), 1, HUBS)
+            pairs = pairs.groupBy("id").agg(nearest.alias("hubs")).select("id", F.explode("hubs.id").alias("hub"))
         else:
             sizes = members.join(keys.select("key"), "key").groupBy("key", "component").count()
             largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
