@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from rulegate.llm import text as T
-from rulegate.llm.similar import find_collisions, link_items, minhash, verified_pairs
+from rulegate.llm.similar import find_collisions, link_items, minhash
 from rulegate.llm.tables import stored
 
 #: With 20 bands of 6 minima, 99.8 % of pairs at similarity 0.8 and all but one in 10,000 at 0.85 share a key.
@@ -159,11 +159,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_column: str = "doc_id"
         texts.join(wanted, "id").select("text", "wanted").mapInArrow(_pick, "id long, text string").dropDuplicates(["id"]),
         "contents",
     )
-    linked = link_items(
-        members,
-        items.select(F.col("item").alias("id"), "sketch"),
-        lambda pairs: verified_pairs(pairs, contents, _line_sets, percent),
-    ).toDF("item", "component")
+    sketches = items.select(F.col("item").alias("id"), "sketch")
+    linked = link_items(members, sketches, contents, _line_sets, percent).toDF("item", "component")
     groups = facts.groupBy("item").agg(F.min(F.struct("id", "line")).alias("at"), F.count("*").alias("n"))
     groups = groups.join(linked, "item", "left").withColumn("component", F.coalesce("component", "item"))
     first = groups.groupBy("component").agg(F.min("at").alias("first"), F.sum("n").alias("n")).where("n > 1")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from rulegate.llm import text as T
-from rulegate.llm.similar import find_collisions, link_items, minhash, verified_pairs
+from rulegate.llm.similar import find_collisions, link_items, minhash
 from rulegate.llm.tables import stored
 
 #: With 32 bands of 4 minima a pair at similarity 0.8 is missed once in 20 million.
@@ -68,11 +68,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     def sets(batch: pa.RecordBatch, column: str) -> list[np.ndarray]:
         return [s[a:b] for _, s, at in _sets(batch, column, width) for a, b in zip(at[:-1], at[1:])]
 
-    linked = link_items(
-        members,
-        items.select(F.col("item").alias("id"), "sketch"),
-        lambda pairs: verified_pairs(pairs, contents, sets, percent),
-    ).toDF("item", "component")
+    sketches = items.select(F.col("item").alias("id"), "sketch")
+    linked = link_items(members, sketches, contents, sets, percent).toDF("item", "component")
     facts = facts.join(linked, "item", "left").withColumn("component", F.coalesce("component", "item"))
     smallest = facts.where("n_shingles > 0").groupBy("component").agg(F.min("id").alias("smallest"))
     grouped = facts.join(smallest, "component", "left").withColumn(

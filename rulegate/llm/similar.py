@@ -8,10 +8,10 @@ are one item from the start. The steps:
    so a key that a third of all items carry reaches the shuffle once per task. The keys
    travel as arrays of numbers, which costs a few bytes each.
 2. ``link_items`` finds the components of all items whose exact similarity reaches the
-   threshold. Within a key, members are first compared with randomly drawn hubs; after
-   ``hub_rounds`` of that, every member that is not in its key's largest component is
-   compared with all members of other components. Pairs that are already in one component
-   are never formed. A 64-bit sketch of each item rules out pairs that are far apart.
+   threshold. Members of a key are first compared with randomly drawn hubs. Then every
+   member that is not in its key's largest component is compared with all members of other
+   components: pair by pair in small keys, and in blocks inside tasks in crowded ones. A
+   64-bit sketch of each item rules out pairs that are far apart.
 """
 
 from __future__ import annotations
@@ -34,6 +34,12 @@ MAX_SKETCH_BITS = 20
 #: Hubs that an item is compared with in one round, nearest first. A group of near copies
 #: whose members are often just below the threshold holds together by then.
 HUBS = 6
+#: Keys with more members than this are compared in blocks.
+CROWD = 32
+#: Size of a block: items, bytes of text, and shingles that one matrix product covers.
+BLOCK_ITEMS, BLOCK_BYTES, COLUMNS = 512, 1 << 23, 4096
+
+Sets = Callable[[pa.RecordBatch, str], list[np.ndarray]]
 
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(0, 2**32, 1024, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -162,60 +168,142 @@ def _near(x: str, y: str):
     return F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= MAX_SKETCH_BITS
 
 
-def link_items(
-    members: DataFrame, items: DataFrame, verify: Callable[[DataFrame], DataFrame], hub_rounds: int = 2
-) -> DataFrame:
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of each member with the nearest of the hubs drawn for its keys."""
+    hubs = members.groupBy("key").agg(
+        F.min_by(F.struct("id", "sketch"), F.xxhash64("id", "key")).alias("hub"), F.count("*").alias("n")
+    )
+    pairs = members.join(hubs.where("n > 1"), "key").where("id != hub.id").where(_near("sketch", "hub.sketch"))
+    away = F.bit_count(F.col("sketch").bitwiseXOR(F.col("hub.sketch")))
+    nearest = F.slice(F.array_sort(F.collect_set(F.struct(away.alias("away"), "hub.id"))), 1, HUBS)
+    return pairs.groupBy("id").agg(nearest.alias("hubs")).select("id", F.explode("hubs.id").alias("hub"))
+
+
+def _open_members(members: DataFrame) -> DataFrame:
+    """Members of keys that hold several components, with the key's size and whether its largest one lacks them."""
+    sizes = members.groupBy("key", "component").count()
+    keys = sizes.groupBy("key").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("n"),
+        F.count("*").alias("components"),
+    ).where("components > 1")
+    return members.join(keys, "key").withColumn("loose", F.col("component") != F.col("main")).drop("main", "components")
+
+
+def link_items(members: DataFrame, items: DataFrame, contents: DataFrame, sets: Sets, percent: int) -> DataFrame:
     """(id, component) of the items that are linked with another one.
 
-    ``members``: (key, id); ``items``: (id, sketch), one row per item; ``verify`` keeps
-    those pairs (x, y) of items whose exact similarity reaches the threshold.
+    ``members``: (key, id); ``items``: (id, sketch), one row per item; ``contents``:
+    (id, text); ``sets`` gives the distinct shingles of each row's text, ascending.
+    Items are linked if 100 * intersection >= percent * union of their sets.
     """
-    members = stored(members.join(items, "id").withColumn("component", F.col("id")), "members")
-    links, tested, groups = None, None, None
-    for turn in range(hub_rounds + 1):
-        keys = members.groupBy("key").agg(
-            F.min_by(F.struct("id", "component", "sketch"), F.xxhash64("id", "key", F.lit(turn))).alias("hub"),
-            F.min("component").alias("low"), F.max("component").alias("high"),
-        ).where("low != high")
-        if turn < hub_rounds:
-            pairs = members.join(keys, "key").where("component != hub.component").where(_near("sketch", "hub.sketch"))
-            away = F.bit_count(F.col("sketch").bitwiseXOR(F.col("hub.sketch")))
-            nearest = F.slice(F.array_sort(F.collect_set(F.struct(away.alias("away"), "hub.id"))), 1, HUBS)
-            pairs = pairs.groupBy("id").agg(nearest.alias("hubs")).select("id", F.explode("hubs.id").alias("hub"))
-        else:
-            sizes = members.join(keys.select("key"), "key").groupBy("key", "component").count()
-            largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-            others = members.join(largest, "key").where("component != main").select(
-                "key", F.col("id").alias("hub"), F.col("component").alias("hub_component"), F.col("sketch").alias("hub_sketch")
-            )
-            pairs = members.join(others, "key").where("component != hub_component").where(_near("sketch", "hub_sketch"))
-        pairs = pairs.select(F.least("id", "hub").alias("x"), F.greatest("id", "hub").alias("y")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["x", "y"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        if pairs.isEmpty():
-            continue
-        found = stored(verify(pairs), "links")
-        tested = pairs if tested is None else tested.union(pairs)
-        if found.isEmpty():
-            continue
-        links = found if links is None else links.union(found)
-        groups = connected_components(links.toDF("a", "b")).withColumnRenamed("component", "group")
-        if turn < hub_rounds:
-            members = stored(
-                members.join(groups, members["id"] == groups["node"], "left").select(
-                    "key", "id", "sketch", F.coalesce("group", "id").alias("component")
-                ),
-                "members",
-            )
-    if groups is None:
-        return items.select("id", F.col("id").alias("component")).limit(0)
+    members = stored(members.join(items, "id"), "members")
+
+    def ordered(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.least("id", "hub").alias("x"), F.greatest("id", "hub").alias("y")).distinct()
+
+    links = verified_pairs(ordered(_hub_pairs(members)), contents, sets, percent)
+    groups = stored(connected_components(links.toDF("a", "b")), "groups")
+    members = members.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    left = stored(_open_members(members.withColumn("component", F.coalesce("component", "id"))), "left")
+
+    few = left.where(F.col("n") <= CROWD)
+    others = few.where("loose").select(
+        "key", F.col("id").alias("hub"), F.col("component").alias("hub_component"), F.col("sketch").alias("hub_sketch")
+    )
+    pairs = few.join(others, "key").where("component != hub_component").where(_near("sketch", "hub_sketch"))
+    found = verified_pairs(ordered(pairs), contents, sets, percent)
+    crowded = left.where(F.col("n") > CROWD)
+    if not crowded.isEmpty():
+        found = found.union(links_in_blocks(crowded, contents, sets, percent))
+    found = stored(found, "links")
+    if not found.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").union(found))
     return groups.toDF("id", "component")
 
 
-def verified_pairs(
-    pairs: DataFrame, contents: DataFrame, sets: Callable[[pa.RecordBatch, str], list[np.ndarray]], percent: int
-) -> DataFrame:
+def links_in_blocks(members: DataFrame, contents: DataFrame, sets: Sets, percent: int) -> DataFrame:
+    """(x, y): links that join the components of crowded keys, found without a row per pair.
+
+    ``members``: (key, id, component, loose). Items that share keys, directly or through
+    one more item, get one label in most cases; the items of a label are dealt into blocks
+    of bounded size. A task compares a block of loose items with a block of any items,
+    for all blocks that meet in a key, so each text travels once per block, not per pair.
+    """
+    labels = members.select("key", "id", F.col("id").alias("label"))
+    for _ in range(2):
+        lowest = labels.groupBy("key").agg(F.min("label").alias("low"))
+        near = labels.join(lowest, "key").groupBy("id").agg(F.min("low").alias("label"))
+        labels = members.select("key", "id").join(near, "id")
+    loose = members.groupBy("id").agg(F.max("loose").alias("loose"), F.first("component").alias("component"))
+    sized = near.join(loose, "id").join(contents.select("id", F.octet_length("text").alias("bytes")), "id")
+    counts = sized.groupBy("label").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_ITEMS, F.sum("bytes") / BLOCK_BYTES)).alias("blocks")
+    )
+    dealt = stored(
+        sized.join(counts, "label").select(
+            "id", "component", "loose", F.struct("label", F.expr("pmod(xxhash64(id), blocks)").alias("part")).alias("block")
+        ),
+        "blocks",
+    )
+    meeting = members.select("key", "id", F.col("loose").alias("apart")).join(dealt.select("id", "block"), "id")
+    meeting = meeting.groupBy("key", "block").agg(F.max("apart").alias("apart"))
+    tasks = stored(
+        meeting.where("apart").select("key", F.col("block").alias("x")).join(
+            meeting.select("key", F.col("block").alias("y")), "key"
+        ).select("x", "y").distinct(),
+        "tasks",
+    )
+    sides = dealt.where("loose").join(tasks, F.col("block") == F.col("x")).withColumn("side", F.lit(0)).union(
+        dealt.join(tasks, F.col("block") == F.col("y")).withColumn("side", F.lit(1))
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, component, side = (table.column(c).to_numpy() for c in ("id", "component", "side"))
+        own = [s for batch in table.select(["text"]).to_batches() for s in sets(batch, "text")]
+        x, y = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+        found = _joining_links([own[i] for i in x], [own[i] for i in y], component[x], component[y], percent)
+        return pa.table({"x": ids[x[found[:, 0]]], "y": ids[y[found[:, 1]]]})
+
+    texts = sides.select("x", "y", "id", "component", "side").join(contents, "id")
+    return texts.groupBy("x", "y").applyInArrow(compare, "x long, y long")
+
+
+def shared_counts(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of every set of x with every set of y, as matrix products over their common values."""
+    common = np.intersect1d(np.unique(np.concatenate(x)), np.unique(np.concatenate(y)), assume_unique=True)
+    total = np.zeros((len(x), len(y)), np.float32)
+    for at in range(0, len(common), COLUMNS):
+        part = common[at : at + COLUMNS]
+        sides = []
+        for own in (x, y):
+            ones = np.zeros((len(own), len(part)), np.float32)
+            for row, values in enumerate(own):
+                values = values[np.searchsorted(values, part[0]) : np.searchsorted(values, part[-1], side="right")]
+                place = np.searchsorted(part, values)
+                ones[row, place[part[place] == values]] = 1
+            sides.append(ones)
+        total += sides[0] @ sides[1].T
+    return total
+
+
+def _joining_links(x, y, x_component: np.ndarray, y_component: np.ndarray, percent: int) -> np.ndarray:
+    """Rows (place in x, place in y) of links that suffice to join all linked components."""
+    found: list[tuple[int, int]] = []
+    if x and y:
+        shared = shared_counts(x, y).astype(np.int64)
+        sizes = np.array([len(s) for s in x])[:, None] + np.array([len(s) for s in y])
+        near = 100 * shared >= percent * (sizes - shared)
+        group = np.concatenate([x_component, y_component])
+        for row in np.flatnonzero(near.any(axis=1)):
+            linked = np.flatnonzero(near[row])
+            joined, first = np.unique(group[len(x) + linked], return_index=True)
+            new = joined != group[row]
+            found.extend((row, linked[i]) for i in first[new])
+            group[np.isin(group, joined[new])] = group[row]
+    return np.array(found, np.int64).reshape(-1, 2)
+
+
+def verified_pairs(pairs: DataFrame, contents: DataFrame, sets: Sets, percent: int) -> DataFrame:
     """The pairs (x, y) whose sets have 100 * intersection >= percent * union.
 
     ``contents``: (id, text); ``sets`` gives each row's distinct shingles, ascending.
