@@ -35,7 +35,7 @@ MAX_SKETCH_BITS = 20
 #: whose members are often just below the threshold holds together by then.
 HUBS = 6
 #: Keys with more members than this are compared in blocks.
-CROWD = 32
+CROWD = 8
 #: Size of a block: items, bytes of text, and shingles that one matrix product covers.
 BLOCK_ITEMS, BLOCK_BYTES, COLUMNS = 512, 1 << 23, 4096
 
