@@ -116,9 +116,9 @@ def parameters_from_classified(classified: DataFrame) -> DataFrame:
     )
 
 
-def ingest_events(event_records: DataFrame) -> DataFrame:
+def ingest_events(event_records: DataFrame, keep_position: bool = False) -> DataFrame:
     """organization, value, ts, seq for every distinct usable event record."""
-    return events_from_classified(classify(_payload_records(event_records)))
+    return events_from_classified(classify(_payload_records(event_records)), keep_position)
 
 
 def ingest_closure_dates(closure_records: DataFrame) -> DataFrame:
