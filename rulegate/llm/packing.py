@@ -54,6 +54,25 @@ class WordIds(dict):
         with open(path, encoding="utf-8") as f:
             self.tokenizer = Tokenizer.from_str(f.read())
         self.limit = limit
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _add_joined(self, words: list[bytes]) -> None:
+        """Tokenize words of letters as one text, cut where its tokens end words."""
+        [found] = self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        cuts = [0, *(4 * np.flatnonzero(self.ends[ids]) + 4).tolist()]
+        if len(cuts) == len(words) + 1:
+            data = ids.tobytes()
+            self.update((word, data[a:b]) for word, a, b in zip(words, cuts, cuts[1:]))
+
+    def _add_each(self, words: list[bytes]) -> None:
+        for at in range(0, len(words), 4096):
+            part = words[at : at + 4096]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            for word, one in zip(part, found):
+                self[word] = struct.pack(f"<{len(one)}I", *one.ids)
 
     def encode(self, texts: list[np.ndarray]) -> list[bytes]:
         """The ids of texts given as UTF-8 bytes; their new words are tokenized together."""
@@ -64,11 +83,10 @@ class WordIds(dict):
             stops = np.flatnonzero(_ALPHANUMERIC[text[:-1]] & _STOP[text[1:]]) + 1
             words.append(np.insert(text, stops, 32).tobytes().lower().split())
         new = [word for word in set().union(*words) if word not in self]
-        for at in range(0, len(new), 4096):
-            part = new[at : at + 4096]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            for word, one in zip(part, found):
-                self[word] = struct.pack(f"<{len(one)}I", *one.ids)
+        letters = [word for word in new if word.decode().isalpha()]
+        for at in range(0, len(letters), 4096):
+            self._add_joined(letters[at : at + 4096])
+        self._add_each([word for word in new if word not in self])
         return [b"".join(map(self.__getitem__, own)) for own in words]
 
 
