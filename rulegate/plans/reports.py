@@ -15,6 +15,7 @@ from rulegate import schemas as S
 from rulegate.functions.payload import utc_date
 from rulegate.functions.text import code_core, loose_form
 from rulegate.operators.config import latest_closure_dates, latest_parameters
+from rulegate.operators.lookup import attach_as_of
 
 
 def status_counts(verdicts: DataFrame) -> DataFrame:
@@ -160,13 +161,17 @@ def rule_usage(verdicts: DataFrame, rule_changes: DataFrame) -> DataFrame:
 
 
 def revoked_organizations(closure_changes: DataFrame, events: DataFrame) -> DataFrame:
-    """Organizations whose current closure state is revoked, with events since the revocation."""
-    revoked = latest_closure_dates(closure_changes).where(F.col("closure_date").isNull()).select(
-        "organization", F.col("ts").alias("revoked_at")
-    )
+    """Organizations whose current closure state is revoked, with events since the revocation.
+
+    Events look the revocation up by organization and hour, so a busy organization is
+    spread over many tasks.
+    """
+    final = latest_closure_dates(closure_changes).where(F.col("closure_date").isNull())
+    revoked = final.select("organization", F.col("ts").alias("revoked_at"))
+    updates = final.select("organization", "closure_date", "ts", F.lit(0).cast("long").alias("seq"))
     after = (
-        events.join(revoked, "organization")
-        .where(F.col("ts") >= F.col("revoked_at"))
+        attach_as_of(events, updates, None)
+        .where(F.col("closure").isNotNull())
         .groupBy("organization")
         .agg(F.count(F.lit(1)).alias("events_after"))
     )
