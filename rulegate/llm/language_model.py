@@ -33,7 +33,7 @@ from rulegate.llm.tables import shuffle_partitions, stored
 
 CONTEXTS = 4096
 END = np.uint64(0x51ED270B7F4A7C15)
-#: Tokens and documents that a task sorts and passes on at once.
+#: Tokens after which a task sorts and passes them on, and the most documents it then holds: their numbers have 15 bits.
 CHUNK_TOKENS, CHUNK_DOCS = 4_000_000, 30_000
 
 
@@ -89,7 +89,11 @@ def _tokenize(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Re
         data, offsets = T.byte_column(batch, "text")
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         held = batch.column(1).to_numpy(zero_copy_only=False).astype(np.uint8)
-        for lo, hi in T.slices(offsets):
+        cuts = [(a, min(a + CHUNK_DOCS, hi)) for lo, hi in T.slices(offsets) for a in range(lo, hi, CHUNK_DOCS)]
+        for lo, hi in cuts:
+            if n_docs + hi - lo > CHUNK_DOCS:
+                yield _chunk(number, buckets, parts, docs)
+                number, parts, docs, n_tokens, n_docs = number + 1, [], [], 0, 0
             words, at = T.word_hashes(data, offsets[lo : hi + 1], T.FOLDED)
             counts = np.diff(at) + 1
             owner = np.repeat(np.arange(hi - lo), counts)
@@ -103,7 +107,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Re
             parts.append((tokens, contexts, ((owner + n_docs) * 2 + held[lo:hi][owner]).astype(np.uint16)))
             docs.append((ids[lo:hi].astype(np.int64), held[lo:hi], counts))
             n_tokens, n_docs = n_tokens + len(tokens), n_docs + hi - lo
-            if n_tokens > CHUNK_TOKENS or n_docs > CHUNK_DOCS:
+            if n_tokens > CHUNK_TOKENS:
                 yield _chunk(number, buckets, parts, docs)
                 number, parts, docs, n_tokens, n_docs = number + 1, [], [], 0, 0
     if parts:
