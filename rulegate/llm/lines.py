@@ -22,8 +22,8 @@ from rulegate.llm import text as T
 from rulegate.llm.similar import find_collisions, link_items, minhash
 from rulegate.llm.tables import stored
 
-#: With 20 bands of 6 minima, 99.8 % of pairs at similarity 0.8 and all but one in 10,000 at 0.85 share a key.
-BANDS, ROWS = 20, 6
+#: With 32 bands of 4 minima, all but one in 20 million pairs at similarity 0.8 share a key.
+BANDS, ROWS = 32, 4
 WIDTH = 5
 
 _LINE_FEED = 10
