@@ -1,10 +1,11 @@
 """Secret scan: candidate strings in texts, judged by a random forest trained on labelled findings.
 
-Candidates are runs of at least 12 letters, digits and ``+/_-`` that mix letters and
-digits. The forest sees a candidate's length, how its characters follow one another
+Candidates are runs of at least 12 letters, digits and ``+/_-``, strings in quotes without
+white space, and whatever follows a credential's name; they can overlap. The forest sees a candidate's length, how its characters follow one another
 (changes of character class, and surprise under the transitions of ordinary text), how
 much of it dictionary words cover, whether it stands in a path, and how often the words
-before it stood before secrets in the labelled findings.
+before it stood before secrets in the labelled findings. Other candidates in a labelled
+text than its finding are examples of ordinary text.
 
 The dictionary and the transitions come from all documents; what reaches Spark's driver
 has a fixed size. Null texts are empty. Rows are scanned one by one, whether or not
@@ -23,12 +24,19 @@ from pyspark.sql import DataFrame, functions as F
 
 from rulegate.llm import text as T
 
-CANDIDATE = re.compile(rb"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{12,}")
+RUN = re.compile(rb"(?<![A-Za-z0-9+/_-])(?=[+/_-]*[A-Za-z0-9])([A-Za-z0-9+/_-]{12,})")
+QUOTED = re.compile(rb"""(?<![A-Za-z0-9])(?:"(?=([^"\s]++)")|'(?=([^'\s]++)'))""")
+#: A credential's name and its value: in quotes, or up to white space or the next assignment.
+NAMED = re.compile(
+    rb"""(?i:passw(?:or)?d|passphrase|pwd|secret|token|credential|authorization|bearer|(?:api|access|private)[_-]?key)"""
+    rb"""[\w-]{0,20}["'\]]{0,2}(?:\s{0,4}(?::=|=>|=|:)\s{0,4}|\s{1,4}is\s{1,4}|\s{1,4})"""
+    rb"""(?:"([^"\n]++)"|'([^'\n]++)'|((?:(?![&;,][\w.-]{1,40}=)\S)++))"""
+)
 WORD = re.compile(r"[^\W\d_]+")
 #: Bytes before and after a candidate that are looked at.
 BEFORE, AFTER = 48, 8
 FEATURES = [
-    "length", "class_changes", "surprise", "dictionary_share", "in_path", "assigned", "quoted", "neighbour_odds",
+    "length", "class_changes", "surprise", "dictionary_share", "in_path", "assigned", "quoted", "neighbour_odds", "named",
 ]
 
 #: Character classes of the transitions: 1 to 26 for a letter of either case, 27 for digits, 0 for others.
@@ -79,7 +87,26 @@ def dictionary_share(value: str, words: frozenset[str]) -> float:
     return covered / len(low)
 
 
-def describe(text: bytes, start: int, end: int, language: Language, odds: dict[str, float]) -> list[float]:
+def candidates(text: bytes) -> list[tuple[int, int, bool]]:
+    """(start, end, whether a credential's name stands before it) of all candidates, in bytes."""
+    spans = {m.span(m.lastindex): False for pattern in (RUN, QUOTED) for m in pattern.finditer(text)}
+    for m in NAMED.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:
+            end = start + len(m[3].rstrip(b"\"',;.)"))
+        if end > start:
+            spans[start, end] = True
+    return [(*span, named) for span, named in sorted(spans.items())]
+
+
+def finding(described: list[list[float]]) -> int:
+    """Which of a labelled text's candidates is its finding: one assigned to a credential's name, else the most surprising."""
+    at = {name: i for i, name in enumerate(FEATURES)}
+    weight = lambda x: (x[at["named"]] * max(x[at["assigned"]], x[at["quoted"]]), x[at["surprise"]] * x[at["length"]])
+    return max(range(len(described)), key=lambda i: weight(described[i]))
+
+
+def describe(text: bytes, start: int, end: int, named: bool, language: Language, odds: dict[str, float]) -> list[float]:
     """The FEATURES of one candidate."""
     value = np.frombuffer(text, np.uint8, end - start, start)
     before, after = text[max(0, start - BEFORE) : start], text[end : end + AFTER]
@@ -87,13 +114,14 @@ def describe(text: bytes, start: int, end: int, language: Language, odds: dict[s
     near = [odds.get(w, 0.0) for w in neighbours(before)]
     return [
         float(len(value)),
-        float((kinds[1:] != kinds[:-1]).mean()),
-        float(language.surprise[classes[:-1], classes[1:]].mean()),
-        dictionary_share(value.tobytes().decode("ascii"), language.words),
+        float((kinds[1:] != kinds[:-1]).sum() / max(len(value) - 1, 1)),
+        float(language.surprise[classes[:-1], classes[1:]].sum() / max(len(value) - 1, 1)),
+        dictionary_share(value.tobytes().decode("utf-8", "replace"), language.words),
         float(b"/" in value.tobytes() or before[-1:] in b"/.\\" and before[-1:] != b"" or after[:1] == b"." and after[1:2].isalpha()),
         float(before.rstrip(b" \"'")[-1:] in (b"=", b":")),
         float(before[-1:] in (b'"', b"'")),
         max(near, key=abs, default=0.0),
+        float(named),
     ]
 
 
@@ -103,7 +131,10 @@ def neighbours(before: bytes) -> list[str]:
 
 
 def find_candidates(docs: DataFrame, language: Language, odds: dict[str, float], id_column: str = "doc_id") -> DataFrame:
-    """(id, start, end, value, FEATURES) of every candidate; offsets are code points."""
+    """(id, start, end, value, is_finding, FEATURES) of every candidate; offsets are code points.
+
+    ``is_finding`` marks the one candidate that the label of a labelled text is about.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((language, odds))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,36 +145,41 @@ def find_candidates(docs: DataFrame, language: Language, odds: dict[str, float],
             for row in range(batch.num_rows):
                 text = data[offsets[row] : offsets[row + 1]].tobytes()
                 byte, char = 0, 0
-                for found in CANDIDATE.finditer(text):
-                    char += len(text[byte : found.start()].decode("utf-8", "ignore"))
-                    byte = found.start()
+                spans = candidates(text)
+                described = [describe(text, *span, language, odds) for span in spans]
+                main = finding(described) if spans else -1
+                for i, (start, end, _) in enumerate(spans):
+                    char += len(text[byte:start].decode("utf-8", "ignore"))
+                    byte = start
                     owners.append(row)
-                    size = found.end() - byte
-                    rows.append([char, char + size, found.group().decode(), *describe(text, byte, found.end(), language, odds)])
-            columns = list(zip(*rows)) or [[]] * (3 + len(FEATURES))
-            kinds = [pa.int64(), pa.int64(), pa.string(), *[pa.float64()] * len(FEATURES)]
+                    value = text[start:end].decode("utf-8", "replace")
+                    rows.append([char, char + len(value), value, i == main, *described[i]])
+            columns = list(zip(*rows)) or [[]] * (4 + len(FEATURES))
+            kinds = [pa.int64(), pa.int64(), pa.string(), pa.bool_(), *[pa.float64()] * len(FEATURES)]
             yield pa.record_batch(
                 [batch.column(0).take(pa.array(owners, pa.int64())), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                names=[id_column, "start", "end", "value", *FEATURES],
+                names=[id_column, "start", "end", "value", "is_finding", *FEATURES],
             )
 
     kind = docs.schema[id_column].dataType.simpleString()
     fields = ", ".join(f"{name} double" for name in FEATURES)
     return docs.select(id_column, F.col("text").cast("string").alias("text")).mapInArrow(
-        scan, f"`{id_column}` {kind}, start long, end long, value string, {fields}"
+        scan, f"`{id_column}` {kind}, start long, end long, value string, is_finding boolean, {fields}"
     )
 
 
-def neighbour_odds(labelled: DataFrame, max_words: int = 2000) -> dict[str, float]:
-    """Log odds of a true finding for words that stand before candidates."""
+def neighbour_odds(labelled: DataFrame, language: Language, max_words: int = 2000) -> dict[str, float]:
+    """Log odds of a true finding for words that stand before findings."""
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for text, true in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = CANDIDATE.search(text.encode())
-                if found:
-                    out += [(w, true) for w in set(neighbours(text.encode()[max(0, found.start() - BEFORE) : found.start()]))]
+                text = text.encode()
+                spans = candidates(text)
+                if spans:
+                    start = spans[finding([describe(text, *span, language, {}) for span in spans])][0]
+                    out += [(w, true) for w in set(neighbours(text[max(0, start - BEFORE) : start]))]
             columns = list(zip(*out)) or [[], []]
             yield pa.record_batch([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.bool_())], names=["word", "true"])
 
@@ -172,10 +208,10 @@ def scan_secrets(
         F.xxhash64("text").alias("h"), F.col("text").cast("string").alias("text"), "is_secret"
     ).orderBy("h", "is_secret").limit(max_labelled)
     rows = docs.sparkSession.createDataFrame(rows.toPandas(), rows.schema)
-    odds = neighbour_odds(rows.where("h % 2 = 0"))
+    odds = neighbour_odds(rows.where("h % 2 = 0"), language)
     examples = find_candidates(rows.where("h % 2 != 0"), language, odds, "is_secret")
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    examples = assemble.transform(examples.withColumn("label", F.col("is_secret").cast("double")))
+    examples = assemble.transform(examples.withColumn("label", (F.col("is_secret") & F.col("is_finding")).cast("double")))
     found = find_candidates(docs, language, odds, id_column)
     if examples.select("label").distinct().count() < 2:
         return found.select(id_column, "start", "end", "value", F.lit(1.0).alias("probability"), F.lit(True).alias("is_secret"))
