@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rulegate.llm import decontamination, packing, personal_data, quality
+from rulegate.llm import centroids, decontamination, importance, languages, packing, personal_data, quality
 from rulegate.llm.language_model import score_documents
 from rulegate.llm.lines import deduplicate_lines
 from rulegate.llm.near_duplicates import near_duplicate_groups
@@ -84,3 +84,31 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"),
         F.array_join(F.concat(base, personal_data.labels(F.col("terms"), "term")), ",").alias("spans"),
     )
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the twentieth that is drawn."""
+    return importance.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank"
+    )
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, told from its text by machines that a third of the documents is held out from."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = languages.learn_languages(docs.where(~held_out), "doc_id")
+    found = languages.identify_languages(docs, model, ["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable vector's cluster, with the cluster's inertia and centroid."""
+    found = centroids.cluster_vectors(read_table(spark, root, "embeddings"))
+    assigned = stored(found.assigned, "assigned")
+    inertia = {r[0]: r[1] for r in assigned.groupBy("cluster").agg(F.sum("distance")).collect()}
+    clusters = [(i, n, sum(inertia.values()), centroids.centroid_digest(found.centroids[i])) for i, n in inertia.items()]
+    summary = spark.createDataFrame(clusters, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(summary), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
