@@ -41,6 +41,8 @@ from rulegate.operators.config import closure_entry, rules_entry
 from rulegate.operators.ordered import time_bucket
 
 DEFAULT_BUCKET_SECONDS = 3600
+#: Comes before the bucket of every timestamp.
+FIRST_BUCKET = -(1 << 62)
 
 CLOSURE_ENTRY_TYPE = T.StructType(
     [
@@ -99,9 +101,13 @@ def config_timeline(
     closures: DataFrame | None,
     rules: DataFrame | None,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Intervals [valid_from, valid_to) per (organization, bucket) that tile every
-    bucket holding events, each with the closure and rule entries in force."""
+    bucket holding events, each with the closure and rule entries in force.
+
+    ``carried`` (organization, closure, rule_set) is in force before the first bucket.
+    """
     width = F.lit(bucket_seconds * 1_000_000)
     upd = _updates(closures, rules, bucket_seconds)
     # Counting (rather than DISTINCT) keeps the events' own dedupe in this
@@ -120,6 +126,10 @@ def config_timeline(
     update_buckets = upd.select(
         "organization", "bucket", F.lit(0).cast("long").alias("n_events"), "closure", "rule_set"
     )
+    if carried is not None:
+        update_buckets = update_buckets.unionByName(
+            carried.withColumn("bucket", F.lit(FIRST_BUCKET)).withColumn("n_events", F.lit(0).cast("long"))
+        )
     grid = (
         event_buckets.unionByName(update_buckets)
         .groupBy("organization", "bucket")
@@ -180,13 +190,16 @@ def attach_as_of(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     closure_col: str = "closure",
     rules_col: str = "rule_set",
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Add the closure entry and rule entry in force at each event's ts.
 
     ``closure_col`` is a struct (ts, seq, closure_date) and ``rules_col`` a
-    struct (ts, seq, rules); each is null when no update was seen.
+    struct (ts, seq, rules); each is null when no update was seen. ``carried``
+    (organization, closure, rule_set) holds for all events, whatever its time,
+    until a later update replaces it.
     """
-    tl = config_timeline(events, closures, rules, bucket_seconds).select(
+    tl = config_timeline(events, closures, rules, bucket_seconds, carried).select(
         F.col("organization").alias("_t_org"),
         F.col("bucket").alias("_t_bucket"),
         F.col("valid_from").alias("_t_from"),

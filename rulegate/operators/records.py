@@ -67,6 +67,16 @@ def quarantine(classified: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_messages(quarantined: DataFrame) -> DataFrame:
+    """Quarantined records as outbound messages: where each was read, what is wrong and its text."""
+    fields = F.struct("topic", "partition", "offset", "reason", "text")
+    return quarantined.select(
+        F.lit(S.QUARANTINE_TOPIC).alias("topic"),
+        F.lit(None).cast("string").alias("key"),
+        F.to_json(fields, {"ignoreNullFields": "false"}).alias("value"),
+    )
+
+
 def quarantine_records(raw: DataFrame) -> DataFrame:
     """Distinct tombstones and malformed payloads of the raw feeds."""
     return quarantine(classify(dedupe_records(raw)))

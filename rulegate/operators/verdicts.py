@@ -116,15 +116,19 @@ def route_failure(verdicts: DataFrame, drop_unconfigured: bool = False) -> DataF
     return out
 
 
-def export_results(verdicts: DataFrame) -> DataFrame:
-    """Outbound messages: topic by validity, keyed by organization, JSON value.
+def outbound_topic() -> Column:
+    """The destination of a verdict."""
+    return F.when(F.col("valid"), F.lit(S.SUCCESS_TOPIC)).otherwise(F.lit(S.FAILURE_TOPIC))
+
 
-    Null fields are written as null rather than left out, so a reader sees
-    every field of the verdict.
-    """
+def outbound_value() -> Column:
+    """A verdict as JSON. Null fields are written as null, so a reader sees every field."""
     body = F.struct("organization", "parameters", "value", "valid", "error", "status")
+    return F.to_json(body, {"ignoreNullFields": "false"})
+
+
+def export_results(verdicts: DataFrame) -> DataFrame:
+    """Outbound messages: topic by validity, keyed by organization, JSON value."""
     return verdicts.select(
-        F.when(F.col("valid"), F.lit(S.SUCCESS_TOPIC)).otherwise(F.lit(S.FAILURE_TOPIC)).alias("topic"),
-        F.col("organization").alias("key"),
-        F.to_json(body, {"ignoreNullFields": "false"}).alias("value"),
+        outbound_topic().alias("topic"), F.col("organization").alias("key"), outbound_value().alias("value")
     )

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Topic names of the three input feeds and the two outputs.
+# Topic names of the three input feeds and the three outputs.
 EVENT_TOPIC = "event"
 CLOSURE_TOPIC = "organization-closure-date"
 PARAMETER_TOPIC = "organization-parameters"
 INPUT_TOPICS = (EVENT_TOPIC, CLOSURE_TOPIC, PARAMETER_TOPIC)
 SUCCESS_TOPIC = "output-success"
 FAILURE_TOPIC = "output-failure"
+QUARANTINE_TOPIC = "output-quarantine"
 
 # Order of rows that share a timestamp: closure updates, then rule updates,
 # then events. An update therefore applies to an event with the same ts.
@@ -83,13 +84,29 @@ EVENT = T.StructType(
     ]
 )
 
-VERDICT_COLUMNS = (
-    "organization",
-    "value",
-    "ts",
-    "seq",
-    "parameters",
-    "valid",
-    "error",
-    "status",
+VERDICT = T.StructType(
+    [
+        T.StructField("organization", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("parameters", T.ArrayType(T.StringType())),
+        T.StructField("valid", T.BooleanType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
 )
+
+QUARANTINED = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("raw_value", T.BinaryType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+VERDICT_COLUMNS = tuple(VERDICT.fieldNames())
