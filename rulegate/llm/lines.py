@@ -141,28 +141,25 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_column: str = "doc_id"
     texts = docs.where(F.col(id_column).isNotNull() & F.col("text").isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.col("text").cast("string").alias("text")
     )
-    members, facts = find_collisions(texts, _describe)
-    facts = facts.select(
-        F.col("a").alias("id"), F.col("b").alias("item"), F.col("c").alias("line"), F.col("d").alias("sketch")
-    )
-    shared = members.select(F.col("id").alias("item")).distinct()
+    collisions = find_collisions(texts, _describe)
+    facts = collisions.facts.select(F.col("a").alias("id"), F.col("b").alias("item"), F.col("c").alias("line"), F.col("d").alias("sketch"))
     items = stored(
-        facts.join(shared, "item").groupBy("item").agg(
-            F.min(F.struct("id", "line")).alias("at"), F.first("sketch").alias("sketch")
+        facts.groupBy("item").agg(
+            F.min(F.struct("id", "line")).alias("at"), F.first("sketch").alias("sketch"), F.count("*").alias("n")
         ),
         "items",
     )
-    wanted = items.groupBy(F.col("at.id").alias("id")).agg(
-        F.collect_list(F.struct("item", F.col("at.line").alias("line"))).alias("wanted")
-    )
-    contents = stored(
-        texts.join(wanted, "id").select("text", "wanted").mapInArrow(_pick, "id long, text string").dropDuplicates(["id"]),
-        "contents",
-    )
+
+    def fetch(wanted: DataFrame) -> DataFrame:
+        lines = items.join(wanted.toDF("item"), "item").groupBy(F.col("at.id").alias("id")).agg(
+            F.collect_list(F.struct("item", F.col("at.line").alias("line"))).alias("wanted")
+        )
+        found = texts.join(lines, "id").select("text", "wanted")
+        return found.mapInArrow(_pick, "id long, text string").dropDuplicates(["id"])
+
     sketches = items.select(F.col("item").alias("id"), "sketch")
-    linked = link_items(members, sketches, contents, _line_sets, percent).toDF("item", "component")
-    groups = facts.groupBy("item").agg(F.min(F.struct("id", "line")).alias("at"), F.count("*").alias("n"))
-    groups = groups.join(linked, "item", "left").withColumn("component", F.coalesce("component", "item"))
+    linked = link_items(collisions, sketches, fetch, _line_sets, percent).toDF("item", "component")
+    groups = items.join(linked, "item", "left").withColumn("component", F.coalesce("component", "item"))
     first = groups.groupBy("component").agg(F.min("at").alias("first"), F.sum("n").alias("n")).where("n > 1")
     removed = facts.join(groups.select("item", "component").join(first, "component"), "item").where(
         (F.col("id") != F.col("first.id")) | (F.col("line") != F.col("first.line"))

@@ -50,26 +50,23 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
                 facts[some, 1], facts[some, 3] = digest.view(np.int64), sketch.view(np.int64)
             yield facts, keys, facts[some, 1]
 
-    members, facts = find_collisions(texts, describe)
-    facts = facts.select(
+    collisions = find_collisions(texts, describe)
+    facts = collisions.facts.select(
         F.col("a").alias("id"), F.col("b").alias("item"), F.col("c").alias("n_shingles"), F.col("d").alias("sketch")
     )
-    shared = members.select(F.col("id").alias("item")).distinct()
     items = stored(
-        facts.where("n_shingles > 0").join(shared, "item").groupBy("item").agg(
-            F.min("id").alias("id"), F.first("sketch").alias("sketch")
-        ),
-        "items",
-    )
-    contents = stored(
-        texts.join(items, "id").dropDuplicates(["item"]).select(F.col("item").alias("id"), "text"), "contents"
+        facts.where("n_shingles > 0").groupBy("item").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")), "items"
     )
 
+    def fetch(wanted: DataFrame) -> DataFrame:
+        places = items.join(wanted.toDF("item"), "item").select("item", "id")
+        return texts.join(places, "id").select(F.col("item").alias("id"), "text").dropDuplicates(["id"])
+
     def sets(batch: pa.RecordBatch, column: str) -> list[np.ndarray]:
         return [s[a:b] for _, s, at in _sets(batch, column, width) for a, b in zip(at[:-1], at[1:])]
 
     sketches = items.select(F.col("item").alias("id"), "sketch")
-    linked = link_items(members, sketches, contents, sets, percent).toDF("item", "component")
+    linked = link_items(collisions, sketches, fetch, sets, percent).toDF("item", "component")
     facts = facts.join(linked, "item", "left").withColumn("component", F.coalesce("component", "item"))
     smallest = facts.where("n_shingles > 0").groupBy("component").agg(F.min("id").alias("smallest"))
     grouped = facts.join(smallest, "component", "left").withColumn(

@@ -3,20 +3,21 @@
 An item is a set of shingles, known by a 64-bit digest of its content, so exact copies
 are one item from the start. The steps:
 
-1. ``find_collisions`` reads the texts once. Tasks turn every item into band keys; a key
-   that several items of one task share is settled there, and only one of them goes on,
-   so a key that a third of all items carry reaches the shuffle once per task. The keys
-   travel as arrays of numbers, which costs a few bytes each.
+1. ``find_collisions`` reads the texts once. Tasks turn every item into band keys, which
+   travel as arrays of numbers. A key with few members gives all pairs of them; a crowded
+   one gives its members. Of each key a task sends on only as many members as tell that it
+   is crowded, so a key that a third of all items carry reaches the shuffle a few times per task.
 2. ``link_items`` finds the components of all items whose exact similarity reaches the
-   threshold. Members of a key are first compared with randomly drawn hubs. Then every
-   member that is not in its key's largest component is compared with all members of other
-   components: pair by pair in small keys, and in blocks inside tasks in crowded ones. A
-   64-bit sketch of each item rules out pairs that are far apart.
+   threshold. Each item is first compared with one partner, and members of crowded keys
+   with randomly drawn hubs. Then the pairs between different components follow: one by one
+   for small keys, and in blocks inside tasks for crowded ones. A 64-bit sketch of each item
+   rules out pairs that are far apart, so only texts of likely pairs are read again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ MAX_SKETCH_BITS = 20
 #: Hubs that an item is compared with in one round, nearest first. A group of near copies
 #: whose members are often just below the threshold holds together by then.
 HUBS = 6
-#: Keys with more members than this are compared in blocks.
+#: Keys with more members than this are crowded: their members are compared in blocks.
 CROWD = 8
 #: Size of a block: items, bytes of text, and shingles that one matrix product covers.
 BLOCK_ITEMS, BLOCK_BYTES, COLUMNS = 512, 1 << 23, 4096
@@ -46,6 +47,8 @@ _FACTORS = _random.integers(0, 2**32, 1024, dtype=np.uint64).astype(np.uint32) |
 _SALTS = _random.integers(0, 2**63, 1024, dtype=np.uint64) | np.uint64(1)
 
 FACTS = ["a", "b", "c", "d", "e"]
+#: Buckets from this number on hold facts.
+FACT_BUCKET = 1 << 40
 
 
 def minhash(values: np.ndarray, starts: np.ndarray, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,19 +86,19 @@ def _split(target: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
 
 
 def _scatter(keys: np.ndarray, ids: np.ndarray, buckets: int) -> Iterator[tuple]:
-    """Rows (bucket, keys, ids) of one task; a negative bucket holds members of settled keys."""
+    """Rows (bucket, keys, ids) of one task; a negative bucket holds the surplus of crowded keys."""
     order = np.lexsort((ids, keys))
     keys, ids = keys[order], ids[order]
-    new_key = np.r_[True, keys[1:] != keys[:-1]]
-    new = new_key | np.r_[True, ids[1:] != ids[:-1]]
-    keys, ids, new_key = keys[new], ids[new], new_key[new]
-    alone = new_key & np.r_[new_key[1:], True]
+    new = np.r_[True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])]
+    keys, ids = keys[new], ids[new]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    surplus = np.arange(len(keys)) - np.repeat(first, np.diff(np.r_[first, len(keys)])) > CROWD
     bucket = (keys % np.uint64(buckets)).astype(np.int64)
     short = (keys >> np.uint64(32)).astype(np.uint32)
-    yield from _split(bucket[new_key], short[new_key], ids[new_key])
-    if not alone.all():
-        full = (bucket[~alone] << 32) | short[~alone].astype(np.int64)
-        yield from _split(-1 - ids[~alone] % buckets, full, ids[~alone])
+    yield from _split(bucket[~surplus], short[~surplus], ids[~surplus])
+    if surplus.any():
+        full = (bucket[surplus] << 32) | short[surplus].astype(np.int64)
+        yield from _split(-1 - ids[surplus] % buckets, full, ids[surplus])
 
 
 ROW = pa.schema([("bucket", pa.int64()), ("keys", pa.binary()), ("ids", pa.binary())])
@@ -105,35 +108,61 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), ROW)], schema=ROW)
 
 
-def _members(table: pa.Table) -> pa.Table:
-    """Rows of one bucket: items that share a key, and facts, as numbers."""
+#: What a row of collisions is: a member (key, item) of a crowded key, a fact, or a pair of items.
+MEMBER, FACT, PAIR = 0, 1, 2
+
+
+def _small_pairs(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Distinct pairs (smaller, larger) of items within groups of 2 to CROWD that lie at ``starts``."""
+    found = [np.zeros((0, 2), np.int64)]
+    for size in range(2, CROWD + 1):
+        group = ids[starts[sizes == size][:, None] + np.arange(size)]
+        x, y = np.triu_indices(size, 1)
+        found.append(np.sort(np.stack([group[:, x].ravel(), group[:, y].ravel()], axis=1), axis=1))
+    pairs = np.concatenate(found)
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    return pairs[np.r_[True, (pairs[1:] != pairs[:-1]).any(axis=1)]] if len(pairs) else pairs
+
+
+def _resolve(table: pa.Table) -> pa.Table:
+    """Rows of one bucket as numbers: pairs of small keys, members of crowded keys, and facts."""
     bucket = table.column("bucket")[0].as_py()
     keys = b"".join(table.column("keys").to_pylist())
-    ids = b"".join(table.column("ids").to_pylist())
-    zero = np.zeros(0, np.int64)
-    if bucket >= 1 << 40:
-        facts = np.frombuffer(keys, np.int64).reshape(-1, len(FACTS))
-        columns, kind = list(facts.T), 1
+    ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), np.int64)
+    parts: list[tuple[int, np.ndarray]] = []
+    if bucket >= FACT_BUCKET:
+        parts.append((FACT, np.frombuffer(keys, np.int64).reshape(-1, len(FACTS))))
+    elif bucket < 0:
+        parts.append((MEMBER, np.stack([np.frombuffer(keys, np.int64), ids], axis=1)))
     else:
-        ids = np.frombuffer(ids, np.int64)
-        if bucket < 0:
-            keys = np.frombuffer(keys, np.int64)
-        else:
-            keys = (bucket << 32) | np.frombuffer(keys, np.uint32).astype(np.int64)
-            order = np.argsort(keys)
-            keys, ids = keys[order], ids[order]
-            same = keys[1:] == keys[:-1]
-            shared = np.r_[same, False] | np.r_[False, same]
-            keys, ids = keys[shared], ids[shared]
-        columns, kind = [keys, ids] + [np.zeros(len(ids), np.int64)] * 3, 0
-    n = len(columns[0]) if columns else len(zero)
-    return pa.table([pa.array(np.full(n, kind, np.int8)), *map(pa.array, columns)], names=["kind", *FACTS])
+        keys = np.frombuffer(keys, np.uint32)
+        order = np.lexsort((ids, keys))
+        keys, ids = keys[order], ids[order]
+        new = np.r_[True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])]
+        keys, ids = keys[new], ids[new]
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        sizes = np.diff(np.r_[starts, len(keys)])
+        parts.append((PAIR, _small_pairs(ids, starts, sizes)))
+        crowded = np.repeat(sizes > CROWD, sizes)
+        parts.append((MEMBER, np.stack([(bucket << 32) | keys[crowded].astype(np.int64), ids[crowded]], axis=1)))
+    kinds = np.concatenate([np.full(len(rows), kind, np.int8) for kind, rows in parts])
+    wide = np.concatenate([np.pad(rows, ((0, 0), (0, len(FACTS) - rows.shape[1]))) for _, rows in parts])
+    return pa.table([pa.array(kinds), *(pa.array(np.ascontiguousarray(c)) for c in wide.T)], names=["kind", *FACTS])
+
+
+@dataclass(frozen=True)
+class Collisions:
+    """``pairs`` (x, y) of items that share a small key, ``members`` (key, id) of crowded keys, ``facts`` of all rows."""
+
+    pairs: DataFrame
+    members: DataFrame
+    facts: DataFrame
 
 
 def find_collisions(
     texts: DataFrame, describe: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]
-) -> tuple[DataFrame, DataFrame]:
-    """(members, facts): items that share a band key as (key, id), and the facts of all rows.
+) -> Collisions:
+    """Items that share a band key, and the facts of all rows.
 
     ``describe`` turns a batch of texts into tuples of facts (rows of five 64-bit
     integers), band keys (items x bands) and the items' ids.
@@ -146,7 +175,7 @@ def find_collisions(
             for facts, band_keys, items in describe(batch):
                 if len(facts):
                     turn += 1
-                    target = (1 << 40) + int(facts[0, 0] + turn) % buckets
+                    target = FACT_BUCKET + int(facts[0, 0] + turn) % buckets
                     yield _rows([(target, facts.astype(np.int64).tobytes(), b"")])
                 keys.append(band_keys.ravel())
                 ids.append(np.repeat(items.astype(np.int64), band_keys.shape[1]))
@@ -159,9 +188,13 @@ def find_collisions(
 
     rows = texts.mapInArrow(scatter, "bucket long, keys binary, ids binary")
     fields = ", ".join(f"{name} long" for name in FACTS)
-    found = stored(rows.groupBy("bucket").applyInArrow(_members, f"kind byte, {fields}"), "collisions")
-    members = found.where("kind = 0").select(F.col("a").alias("key"), F.col("b").alias("id")).distinct()
-    return members, found.where("kind = 1").drop("kind")
+    found = stored(rows.groupBy("bucket").applyInArrow(_resolve, f"kind byte, {fields}"), "collisions")
+    first, second = F.col("a"), F.col("b")
+    return Collisions(
+        found.where(F.col("kind") == PAIR).select(first.alias("x"), second.alias("y")).distinct(),
+        found.where(F.col("kind") == MEMBER).select(first.alias("key"), second.alias("id")).distinct(),
+        found.where(F.col("kind") == FACT).drop("kind"),
+    )
 
 
 def _near(x: str, y: str):
@@ -180,41 +213,56 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
 
 
 def _open_members(members: DataFrame) -> DataFrame:
-    """Members of keys that hold several components, with the key's size and whether its largest one lacks them."""
+    """Members of keys that hold several components, and whether they lie outside the largest one."""
     sizes = members.groupBy("key", "component").count()
     keys = sizes.groupBy("key").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("n"),
-        F.count("*").alias("components"),
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components")
     ).where("components > 1")
     return members.join(keys, "key").withColumn("loose", F.col("component") != F.col("main")).drop("main", "components")
 
 
-def link_items(members: DataFrame, items: DataFrame, contents: DataFrame, sets: Sets, percent: int) -> DataFrame:
-    """(id, component) of the items that are linked with another one.
+def _candidates(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs whose sketches are close enough for linked items."""
+    x = items.select(F.col("id").alias("x"), F.col("sketch").alias("x_sketch"))
+    y = items.select(F.col("id").alias("y"), F.col("sketch").alias("y_sketch"))
+    return pairs.join(x, "x").join(y, "y").where(_near("x_sketch", "y_sketch")).select("x", "y")
 
-    ``members``: (key, id); ``items``: (id, sketch), one row per item; ``contents``:
-    (id, text); ``sets`` gives the distinct shingles of each row's text, ascending.
-    Items are linked if 100 * intersection >= percent * union of their sets.
-    """
-    members = stored(members.join(items, "id"), "members")
 
-    def ordered(pairs: DataFrame) -> DataFrame:
-        return pairs.select(F.least("id", "hub").alias("x"), F.greatest("id", "hub").alias("y")).distinct()
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose items are not in one group yet."""
+    x = groups.select(F.col("node").alias("x"), F.col("component").alias("x_group"))
+    y = groups.select(F.col("node").alias("y"), F.col("component").alias("y_group"))
+    joined = pairs.join(x, "x", "left").join(y, "y", "left")
+    return joined.where(~F.coalesce(F.col("x_group") == F.col("y_group"), F.lit(False))).select("x", "y")
 
-    links = verified_pairs(ordered(_hub_pairs(members)), contents, sets, percent)
-    groups = stored(connected_components(links.toDF("a", "b")), "groups")
-    members = members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-    left = stored(_open_members(members.withColumn("component", F.coalesce("component", "id"))), "left")
 
-    few = left.where(F.col("n") <= CROWD)
-    others = few.where("loose").select(
-        "key", F.col("id").alias("hub"), F.col("component").alias("hub_component"), F.col("sketch").alias("hub_sketch")
-    )
-    pairs = few.join(others, "key").where("component != hub_component").where(_near("sketch", "hub_sketch"))
-    found = verified_pairs(ordered(pairs), contents, sets, percent)
-    crowded = left.where(F.col("n") > CROWD)
-    if not crowded.isEmpty():
-        found = found.union(links_in_blocks(crowded, contents, sets, percent))
+def link_items(
+    collisions: Collisions, items: DataFrame, fetch: Callable[[DataFrame], DataFrame], sets: Sets, percent: int
+) -> DataFrame:
+    """(id, component) of the items that are linked with another one.
+
+    ``items``: (id, sketch), one row per item; ``fetch`` gives (id, text) of the items
+    whose ids it gets; ``sets`` gives the distinct shingles of each row's text, ascending.
+    Items are linked if 100 * intersection >= percent * union of their sets.
+    """
+    pairs = stored(_candidates(collisions.pairs, items), "pairs")
+    members = stored(collisions.members.join(items, "id"), "members")
+    crowded = not members.isEmpty()
+    wanted = pairs.select(F.col("x").alias("id")).union(pairs.select("y"))
+    contents = stored(fetch((wanted.union(members.select("id")) if crowded else wanted).distinct()), "contents")
+
+    first = pairs.groupBy(F.col("y").alias("id")).agg(F.min("x").alias("hub"))
+    if crowded:
+        first = first.union(_hub_pairs(members))
+    first = first.select(F.least("id", "hub").alias("x"), F.greatest("id", "hub").alias("y")).distinct()
+    groups = stored(connected_components(verified_pairs(first, contents, sets, percent).toDF("a", "b")), "groups")
+
+    found = verified_pairs(_apart(pairs, groups), contents, sets, percent)
+    if crowded:
+        members = members.join(groups.withColumnRenamed("node", "id"), "id", "left")
+        left = stored(_open_members(members.withColumn("component", F.coalesce("component", "id"))), "left")
+        if not left.isEmpty():
+            found = found.union(links_in_blocks(left, contents, sets, percent))
     found = stored(found, "links")
     if not found.isEmpty():
         groups = connected_components(groups.toDF("a", "b").union(found))
