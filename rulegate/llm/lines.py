@@ -116,11 +116,10 @@ def _describe(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, n
 
 
 def _line_sets(batch: pa.RecordBatch, column: str) -> list[np.ndarray]:
-    out = []
-    for text in batch.column(batch.schema.get_field_index(column)).to_pylist():
-        values, _, _ = line_shingles(_codes(text))
-        out.append(np.unique(values))
-    return out
+    """Distinct shingles of each row's line, ascending."""
+    lines = batch.column(batch.schema.get_field_index(column)).to_pylist()
+    values, starts, _ = line_shingles(_codes("\n".join(lines)))
+    return [np.unique(values[a:b]) for a, b in zip(starts[:-1], starts[1:])]
 
 
 def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,6 +185,7 @@ def deduplicate_lines(docs: DataFrame, percent: int = 80, id_column: str = "doc_
     column of that name.
     """
     docs = docs.drop("removed_lines")
-    removed = repeated_lines(docs, percent, id_column).withColumnRenamed("lines", "removed_lines")
+    # Written first, so that its size is known when the join with the texts is planned.
+    removed = stored(repeated_lines(docs, percent, id_column), "removed").withColumnRenamed("lines", "removed_lines")
     joined = docs.join(removed, id_column, "left").select(*docs.columns, "removed_lines")
     return joined.mapInArrow(_cut, joined.schema)

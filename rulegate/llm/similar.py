@@ -37,6 +37,8 @@ MAX_SKETCH_BITS = 20
 HUBS = 6
 #: Keys with more members than this are crowded: their members are compared in blocks.
 CROWD = 8
+#: Members of a crowded key that meet in one task, and near partners per member that are still compared one by one.
+PART_ITEMS, FEW_PARTNERS = 4096, 4
 #: Size of a block: items, bytes of text, and shingles that one matrix product covers.
 BLOCK_ITEMS, BLOCK_BYTES, COLUMNS = 512, 1 << 23, 4096
 
@@ -236,6 +238,10 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.where(~F.coalesce(F.col("x_group") == F.col("y_group"), F.lit(False))).select("x", "y")
 
 
+def _pairs_of(near: DataFrame) -> DataFrame:
+    return near.where("pair").select(F.col("key").alias("x"), F.col("id").alias("y")).distinct()
+
+
 def link_items(
     collisions: Collisions, items: DataFrame, fetch: Callable[[DataFrame], DataFrame], sets: Sets, percent: int
 ) -> DataFrame:
@@ -245,9 +251,18 @@ def link_items(
     whose ids it gets; ``sets`` gives the distinct shingles of each row's text, ascending.
     Items are linked if 100 * intersection >= percent * union of their sets.
     """
-    pairs = stored(_candidates(collisions.pairs, items), "pairs")
+    pairs = _candidates(collisions.pairs, items)
     members = stored(collisions.members.join(items, "id"), "members")
     crowded = not members.isEmpty()
+    if crowded:
+        sizes = members.groupBy("key").agg(F.count("*").alias("n"))
+        sized = members.join(sizes, "key").withColumn("component", F.col("id")).withColumn("loose", F.lit(True))
+        near = stored(near_members(sized.where(F.col("n") <= PART_ITEMS).drop("n")), "sifted")
+        pairs = pairs.union(_pairs_of(near)).distinct()
+        huge = sized.where(F.col("n") > PART_ITEMS).select("key", "id", "sketch")
+        members = stored(near.where("not pair").select("key", "id", "sketch").union(huge), "crowds")
+        crowded = not members.isEmpty()
+    pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.col("x").alias("id")).union(pairs.select("y"))
     contents = stored(fetch((wanted.union(members.select("id")) if crowded else wanted).distinct()), "contents")
 
@@ -255,20 +270,80 @@ def link_items(
     if crowded:
         first = first.union(_hub_pairs(members))
     first = first.select(F.least("id", "hub").alias("x"), F.greatest("id", "hub").alias("y")).distinct()
+    first = stored(first, "first")
     groups = stored(connected_components(verified_pairs(first, contents, sets, percent).toDF("a", "b")), "groups")
 
-    found = verified_pairs(_apart(pairs, groups), contents, sets, percent)
+    found = verified_pairs(stored(_apart(pairs, groups), "apart"), contents, sets, percent)
     if crowded:
         members = members.join(groups.withColumnRenamed("node", "id"), "id", "left")
         left = stored(_open_members(members.withColumn("component", F.coalesce("component", "id"))), "left")
-        if not left.isEmpty():
-            found = found.union(links_in_blocks(left, contents, sets, percent))
+        near = stored(near_members(left), "near")
+        found = found.union(verified_pairs(stored(_pairs_of(near), "few"), contents, sets, percent))
+        dense = near.where("not pair").drop("pair")
+        if not dense.isEmpty():
+            found = found.union(links_in_blocks(dense, contents, sets, percent))
     found = stored(found, "links")
     if not found.isEmpty():
         groups = connected_components(groups.toDF("a", "b").union(found))
     return groups.toDF("id", "component")
 
 
+NEAR = pa.schema(
+    [("pair", pa.bool_()), ("key", pa.int64()), ("id", pa.int64()), ("component", pa.int64()), ("loose", pa.bool_()), ("sketch", pa.int64())]
+)
+
+
+def _sift(table: pa.Table) -> pa.Table:
+    """Near partners in other components, for every task of one bucket; see ``near_members``."""
+    order = np.argsort(table.column("task").to_numpy(), kind="stable")
+    task, ids, component, loose, sketch = (
+        table.column(c).to_numpy()[order] for c in ("task", "id", "component", "loose", "sketch")
+    )
+    bits, out = sketch.view(np.uint64), []
+    cuts = np.r_[0, np.flatnonzero(task[1:] != task[:-1]) + 1, len(task)]
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        pairs, partnered, total = [], np.zeros(b - a, bool), 0
+        free = a + np.flatnonzero(loose[a:b])
+        for at in range(0, len(free), 256):
+            rows = free[at : at + 256]
+            away = np.bitwise_count(bits[rows, None] ^ bits[None, a:b])
+            x, y = np.nonzero((away <= MAX_SKETCH_BITS) & (component[rows, None] != component[None, a:b]))
+            partnered[rows[x] - a] = partnered[y] = True
+            total += len(x)
+            if total <= FEW_PARTNERS * (b - a):
+                pairs.append((ids[rows[x]], ids[a + y]))
+        if total > FEW_PARTNERS * (b - a):
+            kept = a + np.flatnonzero(partnered)
+            out.append((np.zeros(len(kept), bool), task[kept], ids[kept], component[kept], loose[kept], sketch[kept]))
+        elif total:
+            x, y = (np.concatenate(side) for side in zip(*pairs))
+            no, zero = np.zeros(total, bool), np.zeros(total, np.int64)
+            out.append((~no, np.minimum(x, y), np.maximum(x, y), zero, no, zero))
+    columns = map(np.concatenate, zip(*out)) if out else [np.zeros(0, f.type.to_pandas_dtype()) for f in NEAR]
+    return pa.table([pa.array(c) for c in columns], schema=NEAR)
+
+
+def near_members(members: DataFrame) -> DataFrame:
+    """(pair, key, id, component, loose, sketch): what is left to compare in crowded keys, judged by sketches.
+
+    ``members``: (key, id, component, loose, sketch). Where a key's members have few near
+    partners outside their component, those pairs (key, id) are given, with ``pair`` true.
+    Where they have many, the members that have one are given, to be compared in blocks.
+    Keys with very many members are dealt into parts, and each two parts meet in one task.
+    """
+    parts = members.groupBy("key").agg(F.ceil(F.count("*") / PART_ITEMS).alias("parts"))
+    dealt = members.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), F.col("part"))
+    )
+    dealt = dealt.withColumn("other", F.explode(others)).select(
+        F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("task"), "id", "component", "loose", "sketch"
+    )
+    buckets = 4 * shuffle_partitions(members.sparkSession)
+    grouped = dealt.groupBy(F.pmod("task", F.lit(buckets)))
+    return grouped.applyInArrow(_sift, "pair boolean, key long, id long, component long, loose boolean, sketch long")
+
+
 def links_in_blocks(members: DataFrame, contents: DataFrame, sets: Sets, percent: int) -> DataFrame:
     """(x, y): links that join the components of crowded keys, found without a row per pair.
 
