@@ -34,7 +34,7 @@ from rulegate.llm.tables import shuffle_partitions, stored
 CONTEXTS = 4096
 END = np.uint64(0x51ED270B7F4A7C15)
 #: Tokens after which a task sorts and passes them on, and the most documents it then holds: their numbers have 15 bits.
-CHUNK_TOKENS, CHUNK_DOCS = 4_000_000, 30_000
+CHUNK_TOKENS, CHUNK_DOCS = 1_500_000, 30_000
 
 
 @dataclass(frozen=True)
@@ -283,7 +283,7 @@ def score_documents(
     text's probability, predictive probabilities averaged over the last samples).
     Perplexity is ``10 ** (-score / n_tokens)``.
     """
-    buckets = shuffle_partitions(docs.sparkSession)
+    buckets = 4 * shuffle_partitions(docs.sparkSession)
     texts = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("string").alias("text")
     )
