@@ -39,6 +39,8 @@ HUBS = 6
 CROWD = 8
 #: Members of a crowded key that meet in one task, and near partners per member that are still compared one by one.
 PART_ITEMS, FEW_PARTNERS = 4096, 4
+#: Text of a crowded key that is compared in one piece.
+KEY_BYTES = 1 << 20
 #: Size of a block: items, bytes of text, and shingles that one matrix product covers.
 BLOCK_ITEMS, BLOCK_BYTES, COLUMNS = 512, 1 << 23, 4096
 
@@ -281,7 +283,7 @@ def link_items(
         found = found.union(verified_pairs(stored(_pairs_of(near), "few"), contents, sets, percent))
         dense = near.where("not pair").drop("pair")
         if not dense.isEmpty():
-            found = found.union(links_in_blocks(dense, contents, sets, percent))
+            found = found.union(links_of_crowds(dense, contents, sets, percent))
     found = stored(found, "links")
     if not found.isEmpty():
         groups = connected_components(groups.toDF("a", "b").union(found))
@@ -344,6 +346,40 @@ def near_members(members: DataFrame) -> DataFrame:
     return grouped.applyInArrow(_sift, "pair boolean, key long, id long, component long, loose boolean, sketch long")
 
 
+def links_of_crowds(members: DataFrame, contents: DataFrame, sets: Sets, percent: int) -> DataFrame:
+    """(x, y): links that join the components of crowded keys, found without a row per pair.
+
+    ``members``: (key, id, component, loose). Of keys with the same members one is enough.
+    The texts of a key that fit into a task's memory many times over meet in one task;
+    those of larger keys are dealt into blocks.
+    """
+    sized = members.join(contents.select("id", F.octet_length("text").alias("bytes")), "id")
+    keys = sized.groupBy("key").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("all"), F.sum("bytes").alias("bytes")
+    )
+    keys = stored(keys.groupBy("n", "all", "bytes").agg(F.min("key").alias("key")), "keys")
+    kept = members.join(keys.select("key", "bytes"), "key")
+    small = stored(kept.where(F.col("bytes") <= KEY_BYTES).select("key", "id", "component", "loose"), "small")
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.take(np.argsort(table.column("key").to_numpy(), kind="stable"))
+        key, ids, component, loose = (table.column(c).to_numpy() for c in ("key", "id", "component", "loose"))
+        own = [s for batch in table.select(["text"]).to_batches() for s in sets(batch, "text")]
+        cuts = np.r_[0, np.flatnonzero(key[1:] != key[:-1]) + 1, len(key)]
+        links = [np.zeros((0, 2), np.int64)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            free = a + np.flatnonzero(loose[a:b])
+            found = _joining_links([own[i] for i in free], own[a:b], component[free], component[a:b], percent)
+            links.append(np.stack([ids[free[found[:, 0]]], ids[a + found[:, 1]]], axis=1))
+        x, y = np.concatenate(links).T
+        return pa.table({"x": np.ascontiguousarray(x), "y": np.ascontiguousarray(y)})
+
+    buckets = 4 * shuffle_partitions(members.sparkSession)
+    links = small.join(contents, "id").groupBy(F.pmod("key", F.lit(buckets))).applyInArrow(compare, "x long, y long")
+    large = stored(kept.where(F.col("bytes") > KEY_BYTES).drop("bytes"), "large")
+    return links if large.isEmpty() else links.union(links_in_blocks(large, contents, sets, percent))
+
+
 def links_in_blocks(members: DataFrame, contents: DataFrame, sets: Sets, percent: int) -> DataFrame:
     """(x, y): links that join the components of crowded keys, found without a row per pair.
 
