@@ -94,17 +94,15 @@ def idle_configured_organizations(events: DataFrame, closures: DataFrame, rules:
     return updates.join(senders, "organization", "left_anti")
 
 
-def near_miss_mismatches(verdicts: DataFrame) -> DataFrame:
-    """Mismatches whose value equals a rule up to compatibility form, case and outer white space.
+def similar_rules(verdicts: DataFrame) -> DataFrame:
+    """(value, parameters, matched_rule) for the mismatched pairs of a value and a rule list in which
+    a rule equals the value up to compatibility form, case and outer white space (the first such rule).
 
-    The normal form is computed once per distinct string (values and rule
-    words), then joined back, so the Python step scales with the vocabulary,
-    not with the number of events.
+    Each distinct pair is looked at once, and the normal form is computed once per
+    distinct string, so the work scales with the vocabulary, not with the number of events.
     """
-    mism = verdicts.where(F.col("status") == F.lit(S.STATUS_MISMATCH)).select(
-        "seq", "organization", "value", "parameters"
-    )
-    rules = mism.select("seq", "value", F.posexplode("parameters").alias("pos", "rule"))
+    pairs = verdicts.where(F.col("status") == F.lit(S.STATUS_MISMATCH)).select("value", "parameters").distinct()
+    rules = pairs.select("value", "parameters", F.posexplode("parameters").alias("pos", "rule"))
     words = (
         rules.select(F.col("value").alias("text"))
         .unionByName(rules.select(F.col("rule").alias("text")))
@@ -113,14 +111,21 @@ def near_miss_mismatches(verdicts: DataFrame) -> DataFrame:
     )
     vform = words.select(F.col("text").alias("value"), F.col("form").alias("vform"))
     rform = words.select(F.col("text").alias("rule"), F.col("form").alias("rform"))
-    hits = (
+    return (
         rules.join(vform, "value")
         .join(rform, "rule")
         .where(F.col("vform") == F.col("rform"))
-        .groupBy("seq")
+        .groupBy("value", "parameters")
         .agg(F.min_by("rule", "pos").alias("matched_rule"))
     )
-    return mism.join(hits, "seq").select("seq", "organization", "value", "matched_rule")
+
+
+def near_miss_mismatches(verdicts: DataFrame) -> DataFrame:
+    """Mismatches whose value equals a rule up to compatibility form, case and outer white space."""
+    mismatches = verdicts.where(F.col("status") == F.lit(S.STATUS_MISMATCH))
+    return mismatches.join(similar_rules(verdicts), ["value", "parameters"]).select(
+        "seq", "organization", "value", "matched_rule"
+    )
 
 
 def near_miss_organizations(verdicts: DataFrame, closures: DataFrame) -> DataFrame:
