@@ -35,6 +35,7 @@ def arguments() -> argparse.ArgumentParser:
     sink.add_argument("--tables", help="folder for verdict and quarantine tables")
     parser.add_argument("--checkpoint", required=True, help="folder that keeps progress and configuration")
     parser.add_argument("--defaults", help="Parquet table of default configuration (organization, closure_date, rules)")
+    parser.add_argument("--hold-unconfigured", action="store_true", help="let events wait for configuration instead of rejecting them")
     parser.add_argument("--every", help='time between triggers, such as "30 seconds"; without it, read all there is and end')
     parser.add_argument("--records-per-trigger", type=int, help="at most this many records from the broker per trigger")
     parser.add_argument("--files-per-trigger", type=int, help="at most this many files of each feed per trigger")
@@ -50,7 +51,8 @@ def start(spark: SparkSession, given: Sequence[str] | None = None) -> StreamingQ
         raw = stream_feeds(spark, [(folder, None) for folder in a.feeds], a.files_per_trigger)
     sink = J.tables_sink(a.tables) if a.tables else J.topics_sink(a.messages, a.publish_to)
     defaults = spark.read.schema(S.DEFAULT_CONFIG).parquet(a.defaults) if a.defaults else None
-    return J.start_validation(raw, sink, a.checkpoint, defaults, {"processingTime": a.every} if a.every else None)
+    trigger = {"processingTime": a.every} if a.every else None
+    return J.start_validation(raw, sink, a.checkpoint, defaults, trigger, a.hold_unconfigured)
 
 
 if __name__ == "__main__":
