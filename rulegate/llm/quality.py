@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rulegate.llm import text as T
+from rulegate.llm.samples import uniform_sample
 
 #: Counts made for every text.
 COUNTS = (
@@ -234,18 +235,19 @@ def labelled_shares(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Shares and labels (True: low quality) of at most ``max_rows`` labelled documents.
 
-    The rows are those with the smallest hash of their id, a uniform sample of fixed
-    size, so what reaches Spark's driver is bounded.
+    They are a uniform sample of the labels, drawn before the statistics are joined, so
+    what reaches Spark's driver is bounded. An id counts once, however often it occurs.
     """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.min("quality").alias("_quality")
     )
     rows = (
-        statistics.join(known, "doc_id")
-        .select(F.xxhash64("doc_id").alias("_h"), "_quality", *(share(n).alias(n) for n in SHARES))
-        .orderBy("_h")
-        .limit(max_rows)
+        statistics.join(uniform_sample(known, "doc_id", max_rows), "doc_id")
+        .groupBy("doc_id")
+        .agg(F.min(F.struct("_quality", *(share(n).alias(n) for n in SHARES))).alias("_row"))
+        .select(F.xxhash64("doc_id").alias("_h"), "_row.*")
         .toPandas()
+        .sort_values("_h")
     )
     return rows[list(SHARES)].to_numpy(np.float64), rows["_quality"].to_numpy() == 0
 

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from rulegate.llm import text as T
+from rulegate.llm.samples import uniform_sample
 
 RUN = re.compile(rb"(?<![A-Za-z0-9+/_-])(?=[+/_-]*[A-Za-z0-9])([A-Za-z0-9+/_-]{12,})")
 QUOTED = re.compile(rb"""(?<![A-Za-z0-9])(?:"(?=([^"\s]++)")|'(?=([^'\s]++)'))""")
@@ -204,10 +205,8 @@ def scan_secrets(
     from pyspark.ml.functions import vector_to_array
 
     language = learn_language(docs)
-    rows = labelled.where("text is not null and is_secret is not null").select(
-        F.xxhash64("text").alias("h"), F.col("text").cast("string").alias("text"), "is_secret"
-    ).orderBy("h", "is_secret").limit(max_labelled)
-    rows = docs.sparkSession.createDataFrame(rows.toPandas(), rows.schema)
+    known = labelled.where("text is not null and is_secret is not null").select(F.col("text").cast("string").alias("text"), "is_secret")
+    rows = uniform_sample(known, "text", max_labelled).withColumn("h", F.xxhash64("text"))
     odds = neighbour_odds(rows.where("h % 2 = 0"), language)
     examples = find_candidates(rows.where("h % 2 != 0"), language, odds, "is_secret")
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")

@@ -127,6 +127,16 @@ def test_labelled_sample_is_bounded_and_even(spark):
     assert taken.exceptAll(samples.labelled_sample(rows.repartition(7), "label", "id", 600)).count() == 0
 
 
+def test_uniform_sample_is_bounded_and_repeatable(spark):
+    rows = spark.range(20_000).selectExpr("id as key", "id % 50 = 0 as rare")
+    drawn = samples.uniform_sample(rows, "key", 2_000)
+    same = samples.uniform_sample(rows.repartition(7), "key", 2_000)
+    assert drawn.count() == 2_000 and drawn.exceptAll(same).count() == 0
+    assert 20 < drawn.where("rare").count() < 65
+    assert samples.uniform_sample(rows, "key", 30_000).count() == 20_000
+    assert samples.uniform_sample(rows.limit(0), "key", 10).count() == 0
+
+
 def test_hilbert_neighbours_touch():
     axes = np.array(list(product(range(8), repeat=3)))
     keys = centroids.hilbert_keys(axes, 3)
