@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rulegate.operators import config as C
 from rulegate.operators import records as R
 from rulegate.operators import verdicts as V
-from rulegate.operators.lookup import attach_as_of
+from rulegate.operators.lookup import attach_as_of, latest_config
 from rulegate.plans import diagnostics as D
 from rulegate.plans import reports as P
 from rulegate.plans import validation as VAL
@@ -270,7 +270,8 @@ def events_after_closure_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each organization's events and values its current rule list covers."""
-    return P.rule_coverage(validate_snapshot(spark, data_dir))
+    feeds = VAL.recorded_feeds(_t(spark, data_dir))
+    return P.rule_coverage_of_events(feeds.events, feeds.closures, feeds.rules)
 
 
 def onboarding_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,18 +281,23 @@ def onboarding_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per default row: first live updates and how many verdicts the defaults changed."""
+    """Per default row: first live updates and how many verdicts the defaults changed.
+
+    A default holds until the first live update of its kind, so one lookup of the live
+    configuration gives both verdicts of an event.
+    """
     t = _t(spark, data_dir)
-    defaults = t.default_config().select("organization")
+    rows = t.default_config()
+    defaults = rows.select("organization")
     live = VAL.recorded_feeds(t)
-    seeded = VAL.recorded_feeds(t, defaults=True)
-    events = live.events.join(defaults, "organization", "left_semi")
-    both = attach_as_of(
-        attach_as_of(events, live.closures, live.rules),
-        seeded.closures,
-        seeded.rules,
-        closure_col="seeded_closure",
-        rules_col="seeded_rule_set",
+    entries = latest_config(C.default_closure_updates(rows), C.default_rule_updates(rows)).toDF(
+        "organization", "default_closure", "default_rule_set"
+    )
+    both = (
+        attach_as_of(live.events.join(defaults, "organization", "left_semi"), live.closures, live.rules)
+        .join(entries, "organization")
+        .withColumn("seeded_closure", F.coalesce("closure", "default_closure"))
+        .withColumn("seeded_rule_set", F.coalesce("rule_set", "default_rule_set"))
     )
     changed = (
         both.where(

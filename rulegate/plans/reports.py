@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from rulegate import schemas as S
 from rulegate.functions.payload import utc_date
 from rulegate.functions.text import code_core, loose_form
+from rulegate.functions.verdict import verdict_status
 from rulegate.operators.config import latest_closure_dates, latest_parameters
-from rulegate.operators.lookup import attach_as_of
+from rulegate.operators.lookup import attach_as_of, attach_latest, configured
 
 
 def status_counts(verdicts: DataFrame) -> DataFrame:
@@ -258,15 +259,32 @@ def rule_coverage(verdicts: DataFrame) -> DataFrame:
 
     Meant for verdicts under each organization's final configuration, so the
     figures describe the rule list in force now. Only events judged against a
-    non-empty list (valid or mismatch) count. Two aggregation levels, each with
-    a partial step: per (organization, value), then per organization, so a
-    busy organization's values are combined before the second shuffle.
+    non-empty list (valid or mismatch) count.
     """
     judged = verdicts.where(F.col("status").isin(S.STATUS_VALID, S.STATUS_MISMATCH))
+    valid = F.col("status") == F.lit(S.STATUS_VALID)
     per_value = judged.groupBy("organization", "value").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max((F.col("status") == F.lit(S.STATUS_VALID)).cast("int")).alias("covered"),
+        F.count(F.lit(1)).alias("n"), F.max(valid.cast("int")).alias("covered")
     )
+    return _coverage(per_value)
+
+
+def rule_coverage_of_events(events: DataFrame, closures: DataFrame, rules: DataFrame) -> DataFrame:
+    """``rule_coverage`` of events under each organization's final configuration.
+
+    Events are counted per (organization, value) before they meet the configuration, so a
+    busy organization brings one row per distinct value to the join and to the last shuffle.
+    """
+    counted = events.groupBy("organization", "value").agg(F.count(F.lit(1)).alias("n"))
+    judged = attach_latest(counted, closures, rules).withColumn(
+        "status", verdict_status(configured(F.col("closure")), F.col("rule_set.rules"), F.col("value"))
+    )
+    judged = judged.where(F.col("status").isin(S.STATUS_VALID, S.STATUS_MISMATCH))
+    return _coverage(judged.withColumn("covered", (F.col("status") == F.lit(S.STATUS_VALID)).cast("int")))
+
+
+def _coverage(per_value: DataFrame) -> DataFrame:
+    """Coverage per organization from its values (organization, n, covered)."""
     return (
         per_value.groupBy("organization")
         .agg(
