@@ -60,6 +60,11 @@ RULES_ENTRY_TYPE = T.StructType(
 )
 
 
+def _since(updates: DataFrame) -> Column:
+    """When updates come into force: ``seen_from`` where they have it, else their own time."""
+    return F.col("seen_from" if "seen_from" in updates.columns else "ts").alias("ts")
+
+
 def _updates(closures: DataFrame | None, rules: DataFrame | None, bucket_seconds: int) -> DataFrame:
     """Both update feeds as one frame with a payload column per kind."""
     parts = []
@@ -67,7 +72,7 @@ def _updates(closures: DataFrame | None, rules: DataFrame | None, bucket_seconds
         parts.append(
             closures.select(
                 "organization",
-                "ts",
+                _since(closures),
                 F.lit(S.KIND_CLOSURE).alias("kind"),
                 "seq",
                 closure_entry().alias("closure"),
@@ -78,7 +83,7 @@ def _updates(closures: DataFrame | None, rules: DataFrame | None, bucket_seconds
         parts.append(
             rules.select(
                 "organization",
-                "ts",
+                _since(rules),
                 F.lit(S.KIND_RULES).alias("kind"),
                 "seq",
                 F.lit(None).cast(CLOSURE_ENTRY_TYPE).alias("closure"),
@@ -195,7 +200,8 @@ def attach_as_of(
     """Add the closure entry and rule entry in force at each event's ts.
 
     ``closure_col`` is a struct (ts, seq, closure_date) and ``rules_col`` a
-    struct (ts, seq, rules); each is null when no update was seen. ``carried``
+    struct (ts, seq, rules); each is null when no update was seen. Updates with a column
+    ``seen_from`` come into force then, and still rank by their own (ts, seq). ``carried``
     (organization, closure, rule_set) holds for all events, whatever its time,
     until a later update replaces it.
     """
