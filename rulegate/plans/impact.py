@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from rulegate import schemas as S
 from rulegate.operators import records as R
 from rulegate.operators.lookup import attach_as_of
-from rulegate.plans.diagnostics import arrival_times
+from rulegate.plans.diagnostics import arrivals
 from rulegate.plans.validation import Feeds, recorded_feeds, status_under, typed_feeds
+from rulegate.session import written
 from rulegate.sources.tables import Tables
 
 
@@ -23,11 +24,9 @@ def late_verdicts(event_records: DataFrame, closures: DataFrame, rules: DataFram
     An event arrives at the largest timestamp of its partition up to its own offset.
     Only events that arrive after their own time are judged, once at each of the times.
     """
-    late = arrival_times(event_records).where(F.col("arrival_ts") > F.col("timestamp"))
-    events = R.ingest_events(event_records, keep_position=True).join(
-        late.select("partition", "offset", "arrival_ts"), ["partition", "offset"]
-    )
-    own = attach_as_of(events.drop("partition", "offset"), closures, rules).select(
+    late = arrivals(event_records).where(F.col("arrival_ts") > F.col("timestamp"))
+    events = written(R.events_from_classified(late, keep=["arrival_ts"]), "late")
+    own = attach_as_of(events, closures, rules).select(
         "seq", "organization", "value", F.col("ts").alias("event_ts"), F.col("arrival_ts").alias("ts"),
         status_under("closure", "rule_set").alias("replay_status"),
     )
