@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulegate import schemas as S
 from rulegate.operators import config as C
 from rulegate.operators import records as R
 from rulegate.operators import verdicts as V
@@ -19,6 +20,7 @@ from rulegate.operators.lookup import attach_as_of, latest_config
 from rulegate.plans import diagnostics as D
 from rulegate.plans import reports as P
 from rulegate.plans import validation as VAL
+from rulegate.session import written
 from rulegate.sources.tables import Tables
 
 # Instants of the point-in-time configuration reports.
@@ -220,7 +222,9 @@ def idle_configured_organizations(spark: SparkSession, data_dir: str) -> DataFra
 
 def near_miss_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mismatches that equal a rule up to case, width and outer white space."""
-    return P.near_miss_mismatches(validate_replay(spark, data_dir))
+    mismatches = validate_replay(spark, data_dir).where(F.col("status") == F.lit(S.STATUS_MISMATCH))
+    # The report reads the mismatches several times; the replay runs once for all of them.
+    return P.near_miss_mismatches(written(mismatches, "mismatches"))
 
 
 def near_miss_organizations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,11 @@ def test_near_miss_mismatches_brute_force(spark):
     assert got == want == {1: "cc", 2: "cc", 3: "café", 6: "FI"}
 
 
+def test_near_miss_report_does_not_repeat_the_replay(spark, small_dir):
+    files = batch.near_miss_mismatches(spark, small_dir).inputFiles()
+    assert files and not [f for f in files if "_records.parquet" in f]
+
+
 def test_export_round_trip(spark, small_dir):
     verdicts = {r["seq"]: r for r in batch.validate_replay(spark, small_dir).collect()}
     messages = batch.export_results(spark, small_dir).collect()
