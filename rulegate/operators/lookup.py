@@ -27,7 +27,7 @@ skew-join handling, since the timeline side of each key is small.
 Snapshot lookup
 ---------------
 The latest update of each kind per organization (a partial aggregate), joined
-to the events on organization.
+to the events on organization by a hash table of the configuration.
 """
 
 from __future__ import annotations
@@ -247,11 +247,15 @@ def attach_latest(
     closure_col: str = "closure",
     rules_col: str = "rule_set",
 ) -> DataFrame:
-    """Add the final closure entry and rule entry of each event's organization."""
+    """Add the final closure entry and rule entry of each event's organization.
+
+    The configuration is hashed and the events pass by it unsorted, so the task of a busy
+    organization does not hold its events.
+    """
     cfg = latest_config(closures, rules).select(
         "organization", F.col("closure").alias(closure_col), F.col("rule_set").alias(rules_col)
     )
-    return events.join(cfg, "organization", "left")
+    return events.join(cfg.hint("shuffle_hash"), "organization", "left")
 
 
 def configured(closure: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rulegate import schemas as S
 from rulegate.operators.lookup import attach_as_of
 from rulegate.operators.ordered import number_bucket, prefix_max_before, rank_and_next, time_bucket
+from rulegate.plans import batch
 
 T0 = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
 
@@ -68,3 +69,9 @@ def test_prefix_max_and_rank_match_plain_windows(spark):
         "nxt", F.lead("off").over(Window.partitionBy("k").orderBy("ts", "off"))
     )
     assert sorted(ranked.select("k", "off", "ts", "rank_no", "nxt").collect()) == sorted(want2.collect())
+
+
+@pytest.mark.parametrize("query", ["validate_snapshot"])
+def test_snapshot_lookup_does_not_sort_the_events_of_an_organization(spark, small_dir, capsys, query):
+    getattr(batch, query)(spark, small_dir).explain()
+    assert "ShuffledHashJoin [organization" in capsys.readouterr().out
