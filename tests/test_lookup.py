@@ -71,7 +71,7 @@ def test_prefix_max_and_rank_match_plain_windows(spark):
     assert sorted(ranked.select("k", "off", "ts", "rank_no", "nxt").collect()) == sorted(want2.collect())
 
 
-@pytest.mark.parametrize("query", ["validate_snapshot", "validate_snapshot_typed"])
+@pytest.mark.parametrize("query", ["validate_snapshot", "validate_snapshot_typed", "validate_snapshot_defaults"])
 def test_snapshot_lookup_does_not_sort_the_events_of_an_organization(spark, small_dir, capsys, query):
     getattr(batch, query)(spark, small_dir).explain()
     assert "ShuffledHashJoin [organization" in capsys.readouterr().out
